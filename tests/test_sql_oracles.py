@@ -19,7 +19,7 @@ def _pairs():
     for info in pkgutil.iter_modules(sparkfold.plans.__path__):
         mod = importlib.import_module(f"sparkfold.plans.{info.name}")
         for name in dir(mod):
-            if name.endswith("_SQL") and isinstance(getattr(mod, name), str):
+            if name.endswith("_SQL") and not name.startswith("_") and isinstance(getattr(mod, name), str):
                 job = getattr(mod, name[: -len("_SQL")].lower(), None)
                 if callable(job):
                     yield pytest.param(job, getattr(mod, name), id=f"{info.name}.{job.__name__}")
