@@ -57,14 +57,23 @@ def number_rows(
     )
 
 
-def running_sums(df: DataFrame, order: list[Column | str], values: list[str], slices: int | None = None) -> DataFrame:
-    """Add ``<value>_before``: the sum of each value over all rows strictly earlier in ``order``.
+def running_sums(
+    df: DataFrame,
+    order: list[Column | str],
+    values: list[str],
+    within: list[str] | None = None,
+    slices: int | None = None,
+) -> DataFrame:
+    """Add ``<value>_before``: the sum of each value over all earlier rows in ``order``.
 
-    ``order`` must be a total order. Rows are range-partitioned on it; each
-    slice sums its rows, a small table of per-slice offsets is built, and the
-    running sum inside a slice is a window over that slice only.
+    With ``within``, sums restart for every value of those columns. ``order``
+    must be a total order inside each group. Rows are range-partitioned on
+    (within, order); each slice sums its rows per group, a small table of
+    per-slice offsets is built, and the running sum inside a slice is a window
+    over that slice only, so no task ever holds a whole group.
     """
-    keys = [F.col(c) if isinstance(c, str) else c for c in order]
+    within = within or []
+    keys = [F.col(c) for c in within] + [F.col(c) if isinstance(c, str) else c for c in order]
     spark = df.sparkSession
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     placed = (
@@ -73,16 +82,16 @@ def running_sums(df: DataFrame, order: list[Column | str], values: list[str], sl
         .withColumn("_slice", F.shiftright(F.monotonically_increasing_id(), _LOCAL_BITS))
     )
     placed = cut_lineage(placed)
-    totals = placed.groupBy("_slice").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
-    w = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    totals = placed.groupBy("_slice", *within).agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
+    base = Window.partitionBy(*within).orderBy("_slice") if within else Window.orderBy("_slice")
+    w = base.rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        "_slice", *[F.coalesce(F.sum(f"_t_{v}").over(w), F.lit(0)).alias(f"_o_{v}") for v in values]
+        "_slice", *within, *[F.coalesce(F.sum(f"_t_{v}").over(w), F.lit(0)).alias(f"_o_{v}") for v in values]
     )
-    inner = Window.partitionBy("_slice").orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
-    local = placed.select(
-        "*", *[F.coalesce(F.sum(v).over(inner), F.lit(0)).alias(f"_l_{v}") for v in values]
-    )
-    out = local.join(F.broadcast(offsets), "_slice")
+    inner = Window.partitionBy("_slice", *within).orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    local = placed.select("*", *[F.coalesce(F.sum(v).over(inner), F.lit(0)).alias(f"_l_{v}") for v in values])
+    offsets = F.broadcast(offsets) if not within else offsets
+    out = local.join(offsets, ["_slice", *within])
     for v in values:
         out = out.withColumn(f"{v}_before", F.col(f"_o_{v}") + F.col(f"_l_{v}"))
     return out.drop("_slice", *[f"_o_{v}" for v in values], *[f"_l_{v}" for v in values])
