@@ -12,17 +12,23 @@ import pkgutil
 import pytest
 
 import sparkfold.plans
+import sparkfold.streaming
 from tests.support import assert_same
 
 
+def _modules():
+    for pkg in (sparkfold.plans, sparkfold.streaming):
+        for info in pkgutil.iter_modules(pkg.__path__):
+            yield info.name, importlib.import_module(f"{pkg.__name__}.{info.name}")
+
+
 def _pairs():
-    for info in pkgutil.iter_modules(sparkfold.plans.__path__):
-        mod = importlib.import_module(f"sparkfold.plans.{info.name}")
+    for mod_name, mod in _modules():
         for name in dir(mod):
             if name.endswith("_SQL") and not name.startswith("_") and isinstance(getattr(mod, name), str):
                 job = getattr(mod, name[: -len("_SQL")].lower(), None)
                 if callable(job):
-                    yield pytest.param(job, getattr(mod, name), id=f"{info.name}.{job.__name__}")
+                    yield pytest.param(job, getattr(mod, name), id=f"{mod_name}.{job.__name__}")
 
 
 @pytest.mark.parametrize("job,sql", list(_pairs()))
