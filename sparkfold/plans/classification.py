@@ -382,21 +382,24 @@ def bagged_trees(spark: SparkSession, folder: str) -> DataFrame:
 
     trees = _parallel(fit, range(BAGS))
     base.unpersist()
-    votes = [tr.tree_column(t, FEATURES) for t in trees]
-    oob_in = [(_bag_weight(b) == 0).cast("double") for b in range(BAGS)]
-    oob = train.select(
+    votes = tr.forest_votes(trees, FEATURES)
+    # Bootstrap count of the row in every replicate, recomputed from the same hash draws as the fits.
+    counts = F.transform(F.sequence(F.lit(0), F.lit(BAGS - 1)), lambda b: poisson1(uniform(F.concat(F.lit("bag"), b.cast("string")), "id")))
+    scored = train.select("efficient", votes.alias("_v"), counts.alias("_w"))
+    oob = scored.select(
         "efficient",
-        sum((v * o for v, o in zip(votes, oob_in)), F.lit(0.0)).alias("_ones"),
-        sum(oob_in, F.lit(0.0)).alias("_trees"),
+        F.aggregate(F.zip_with("_v", "_w", lambda v, w: F.when(w == 0, v).otherwise(F.lit(0.0))), F.lit(0.0), lambda a, x: a + x).alias("_ones"),
+        F.size(F.filter("_w", lambda w: w == 0)).alias("_trees"),
     ).where(F.col("_trees") > 0)
     oob_error = oob.agg(
         F.avg(((F.lit(2.0) * F.col("_ones") >= F.col("_trees")).cast("int") != F.col("efficient")).cast("double"))
     ).collect()[0][0]
-    return test.select(
+    held = test.select("id", "efficient", votes.alias("_v"))
+    return held.select(
         "id",
         F.col("efficient").alias("actual"),
-        (F.lit(2.0) * sum(votes, F.lit(0.0)) >= F.lit(float(BAGS))).cast("int").alias("predicted"),
-        votes[0].cast("int").alias("single_tree"),
+        (F.lit(2.0) * F.aggregate("_v", F.lit(0.0), lambda a, x: a + x) >= F.lit(float(BAGS))).cast("int").alias("predicted"),
+        F.get("_v", 0).cast("int").alias("single_tree"),
         F.lit(oob_error).alias("oob_error"),
     )
 
@@ -414,8 +417,9 @@ def random_forest(spark: SparkSession, folder: str) -> DataFrame:
     """A 100-tree forest trying two features per split; prob is the share of trees voting efficient."""
     train, test = _split(labelled(spark, folder))
     trees = tr.read_trees(_fit_forest(train).toDebugString)
-    share = sum((tr.tree_column(t, FEATURES) for t in trees), F.lit(0.0)) / F.lit(float(len(trees)))
-    return test.select("id", F.col("efficient").alias("actual"), share.alias("prob")).withColumn(
+    votes = test.select("id", "efficient", tr.forest_votes(trees, FEATURES).alias("_v"))
+    share = F.aggregate("_v", F.lit(0.0), lambda a, x: a + x) / F.lit(float(len(trees)))
+    return votes.select("id", F.col("efficient").alias("actual"), share.alias("prob")).withColumn(
         "predicted", (F.col("prob") >= 0.5).cast("int")
     )
 
