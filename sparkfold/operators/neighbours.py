@@ -5,9 +5,9 @@ at its own cell and the 3^d cells around it, through an equi-join on the cell
 key. A query is settled when it has k candidates and its k-th distance is
 strictly below the distance from the query to the edge of the searched block:
 nothing outside the block can then be closer. Unsettled queries go to the next
-round with cells twice as wide. Rounds start with fine cells, so queries in
-dense regions settle early with few candidates and only queries in sparse
-regions reach the coarse grids. Once a cell spans the whole data every
+round with cells twice as wide. Rounds start with fine cells (about 8k
+candidates per query in the first round), so queries in dense regions settle early
+with few candidates and only queries in sparse regions reach the coarse grids. Once a cell spans the whole data every
 reference row is a candidate and the answer is exact by construction.
 
 Ties in distance are broken by the smaller reference id, so the result is
@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 from sparkfold.session import cut_lineage
 
 
-def _cells(cols: list[Column], size: float) -> Column:
-    return F.array(*[F.floor(c / F.lit(size)).cast("long") for c in cols])
+def _cell_key(coords: list[Column]) -> Column:
+    """One 64-bit key per grid cell. Two cells sharing a key only add candidates, never hide one."""
+    return F.xxhash64(*coords)
 
 
 def knn_join(
@@ -41,7 +42,7 @@ def knn_join(
     query_cols: list[str] | None = None,
     ref_cols: list[str] | None = None,
     allow: Callable[[], Column] | None = None,
-    start_per_cell: float = 1.0,
+    start_per_cell: float | None = None,
 ) -> DataFrame:
     """The k nearest reference rows of every query row, exactly.
 
@@ -83,8 +84,20 @@ def knn_join(
         spans.append(max(hi - lo, 1e-12))
     full = max(spans)
     volume = math.prod(spans)
+    if start_per_cell is None:
+        # About 8k candidates per query in the first round (3^d cells searched), at least one row per cell.
+        start_per_cell = max(1.0, 8.0 * k / 3**d)
     size = (volume * start_per_cell / n_refs) ** (1.0 / d)
     size = min(max(size, full * 1e-6), full)
+    # Real data fills only part of its bounding box: shrink the first cells until the occupied
+    # ones hold about ``start_per_cell`` rows each (a sketch count of occupied cells, two steps).
+    for _ in range(2):
+        key = _cell_key([F.floor(F.col(f"_rx{i}") / F.lit(size)).cast("long") for i in range(d)])
+        occupied = r.agg(F.approx_count_distinct(key).alias("c")).collect()[0]["c"] or 1
+        fill = n_refs / occupied
+        if fill <= 1.5 * start_per_cell:
+            break
+        size = max(size * (start_per_cell / fill) ** (1.0 / d), full * 1e-6)
     offsets = [list(o) for o in itertools.product([-1, 0, 1], repeat=d)]
     offset_lit = F.array(*[F.array(*[F.lit(v) for v in o]) for o in offsets])
 
@@ -92,10 +105,11 @@ def knn_join(
     settled = []
     while True:
         last = size >= full
-        rc = r.withColumn("_cell", _cells([F.col(f"_rx{i}") for i in range(d)], size))
-        qc = pending.withColumn("_home", _cells([F.col(f"_qx{i}") for i in range(d)], size))
+        home = [F.floor(F.col(f"_qx{i}") / F.lit(size)).cast("long") for i in range(d)]
+        rc = r.withColumn("_cell", _cell_key([F.floor(F.col(f"_rx{i}") / F.lit(size)).cast("long") for i in range(d)]))
+        qc = pending.select("*", *[h.alias(f"_h{i}") for i, h in enumerate(home)])
         probe = qc.select("*", F.explode(offset_lit).alias("_off")).withColumn(
-            "_cell", F.zip_with("_home", "_off", lambda a, b: a + b)
+            "_cell", _cell_key([(F.col(f"_h{i}") + F.col("_off")[i]).cast("long") for i in range(d)])
         )
         pairs = probe.join(rc, "_cell")
         if allow is not None:
@@ -103,7 +117,7 @@ def knn_join(
         dist2 = sum(((F.col(f"_qx{i}") - F.col(f"_rx{i}")) ** 2 for i in range(d)), F.lit(0.0))
         # Distance from the query to the edge of the 3^d block it searched.
         margins = [
-            F.least(F.col(f"_qx{i}") - (F.col("_home")[i] - 1) * size, (F.col("_home")[i] + 2) * size - F.col(f"_qx{i}"))
+            F.least(F.col(f"_qx{i}") - (F.col(f"_h{i}") - 1) * size, (F.col(f"_h{i}") + 2) * size - F.col(f"_qx{i}"))
             for i in range(d)
         ]
         scored = pairs.select(
@@ -112,13 +126,16 @@ def knn_join(
         )
         w = Window.partitionBy("_qid").orderBy("dist", "_rid")
         ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-        kth = ranked.groupBy("_qid").agg(F.max("dist").alias("_kth"), F.count(F.lit(1)).alias("_found"), F.min("_margin").alias("_m"))
-        ok = kth.where(F.lit(last) | ((F.col("_found") >= k) & (F.col("_kth") < F.col("_m")))).select("_qid")
-        ranked = cut_lineage(ranked.join(ok, "_qid", "left_semi").drop("_margin"))
+        # Settlement is judged in the same partitioning as the ranking, so candidate pairs are made once.
+        per_query = Window.partitionBy("_qid")
+        judged = ranked.withColumn("_kth", F.max("dist").over(per_query)).withColumn("_found", F.count(F.lit(1)).over(per_query))
+        done = judged.where(F.lit(last) | ((F.col("_found") >= k) & (F.col("_kth") < F.col("_margin"))))
+        ranked = cut_lineage(done.drop("_margin", "_kth", "_found"))
         settled.append(ranked)
         if last:
             break
-        pending = cut_lineage(pending.join(ranked.select("_qid").distinct(), "_qid", "left_anti"))
+        # Each round adds one anti-join against a checkpointed table, so this lineage stays short.
+        pending = pending.join(ranked.select("_qid").distinct(), "_qid", "left_anti")
         if pending.isEmpty():
             break
         size = min(size * 2.0, full)
