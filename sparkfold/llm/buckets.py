@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 SAMPLE_BYTES = 8 << 20
 
 #: Records that a task collects before it sends them on.
-FLUSH_RECORDS = 1 << 20
+FLUSH_RECORDS = 1 << 19
 
 Columns = dict[str, np.ndarray]
 
