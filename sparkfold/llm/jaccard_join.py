@@ -14,7 +14,9 @@ signature, and sets are compared only if they share one.
 * A set that fills no more than d parts sends all, and also its first single
   shingles, which two such sets must share.
 
-Sets are compared in full before they count as linked. Equal sets travel as one, so
+A sketch of 2,048 parity bits bounds from below in how many elements two sets
+differ, which spares most dissimilar pairs a look at their texts; the others are
+compared in full before they count as linked. Equal sets travel as one, so
 copies make no pairs. Rows that share an id count as one document.
 """
 
@@ -42,7 +44,8 @@ BYTES_PER_BUCKET = 24 << 20
 SMALL_GROUP = 6
 
 SIGNED = {"signature": np.uint64, "set": np.int64}
-SIZED = {"key": np.int64, "set": np.int64, "size": np.uint32}
+SIZED = {"key": np.int64, "set": np.int64, "size": np.uint32, "parity": "V256"}
+PARITY_BITS = 2048
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -119,12 +122,20 @@ def _set_ids(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return mix(sums[offsets[1:]] - sums[offsets[:-1]] + np.diff(offsets).astype(np.uint64)).view(np.int64)
 
 
+def _parity(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """2,048 bits a set, each the parity of its elements that fall there. Sets differ in at least as many elements as bits."""
+    doc = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    place = doc * PARITY_BITS + (shingles >> np.uint64(11) & np.uint64(PARITY_BITS - 1)).astype(np.int64)
+    odd = (np.bincount(place, minlength=(len(offsets) - 1) * PARITY_BITS) & 1).astype(np.uint8)
+    return np.packbits(odd).view("V256")
+
+
 def _signed(batches: Iterable[pa.RecordBatch], common: np.ndarray) -> Iterator[tuple[buckets.Columns, buckets.Columns]]:
     for rows, data, offsets in text_chunks(batches):
         shingles, bounds = shingle_sets(data, offsets)
         ids = _set_ids(shingles, bounds)
         signature, doc = _signatures(shingles, bounds, common)
-        yield {"signature": signature, "set": ids[doc]}, {"key": rows.column("key").to_numpy(), "set": ids, "size": np.diff(bounds).astype(np.uint32)}
+        yield {"signature": signature, "set": ids[doc]}, {"key": rows.column("key").to_numpy(), "set": ids, "size": np.diff(bounds).astype(np.uint32), "parity": _parity(shingles, bounds)}
 
 
 def _common_signatures(texts: DataFrame, total: int) -> np.ndarray:
@@ -158,11 +169,11 @@ def _group_pairs(signature: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np
 
 
 def _candidates(texts: DataFrame) -> DataFrame:
-    """Rows (``kind``, ``a``, ``b``, ``size``): documents with their set, pairs of sets, members of large groups."""
+    """Rows (``kind``, ``a``, ``b``, ``size``, ``parity``): documents with their set, pairs of sets, members of large groups."""
     total = buckets.text_bytes(texts)
     n = buckets.bucket_count(total, BYTES_PER_BUCKET)
     common = _common_signatures(texts, total)
-    columns = ["signature", "set", "key", "size"]
+    columns = ["signature", "set", "key", "size", "parity"]
 
     def send(batches):
         sizes = []
@@ -184,7 +195,14 @@ def _candidates(texts: DataFrame) -> DataFrame:
     def match(table: pa.Table) -> pa.Table:
         if table.column("bucket")[0].as_py() >= n:
             part = buckets.unpack(table, SIZED)
-            return pa.table({"kind": np.zeros(len(part["key"]), np.int32), "a": part["key"], "b": part["set"], "size": part["size"].astype(np.int64)})
+            words = pa.array(np.frombuffer(part["parity"].tobytes(), np.int64))
+            return pa.table({
+                "kind": np.zeros(len(part["key"]), np.int32),
+                "a": part["key"],
+                "b": part["set"],
+                "size": part["size"].astype(np.int64),
+                "parity": pa.ListArray.from_arrays(np.arange(len(part["key"]) + 1, dtype=np.int32) * (PARITY_BITS // 64), words),
+            })
         part = buckets.unpack(table, SIGNED)
         order = np.lexsort((part["set"], part["signature"]))
         signature, ids = part["signature"][order], part["set"][order]
@@ -198,10 +216,11 @@ def _candidates(texts: DataFrame) -> DataFrame:
             "a": np.append(pairs[:, 0], signature[large].view(np.int64)),
             "b": np.append(pairs[:, 1], ids[large]),
             "size": np.zeros(len(kind), np.int64),
+            "parity": pa.nulls(len(kind), pa.list_(pa.int64())),
         })
 
     packed = texts.mapInArrow(send, buckets.packed_schema(columns))
-    return cut_lineage(packed.groupBy("bucket").applyInArrow(match, "kind int, a long, b long, size long"))
+    return cut_lineage(packed.groupBy("bucket").applyInArrow(match, "kind int, a long, b long, size long, parity array<long>"))
 
 
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -235,13 +254,11 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     texts = keyed(docs, id_column, text_column).select("key", "text")
     found = _candidates(texts)
     sized = found.where("kind = 0").select(F.col("a").alias("doc_id"), F.col("b").alias("set"), F.col("size").alias("n_shingles"))
-    first = sized.where("n_shingles > 0").groupBy("set").agg(F.min("doc_id").alias("doc"))
+    first = found.where("kind = 0 and size > 0").groupBy(F.col("b").alias("set")).agg(F.min_by(F.struct(F.col("a").alias("doc"), "size", "parity"), "a").alias("of")).select("set", "of.*")
 
-    def by_document(pairs: DataFrame) -> DataFrame:
-        named = pairs.distinct().join(first.toDF("a", "doc_a"), "a").join(first.toDF("b", "doc_b"), "b")
-        return named.select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b"))
-
-    links = cut_lineage(_similar(by_document(found.where("kind = 1").select("a", "b")), texts))
+    near = found.where("kind = 1").select("a", "b").distinct()
+    near = near.join(_named(first, "x").withColumnRenamed("set_x", "a"), "a").join(_named(first, "y").withColumnRenamed("set_y", "b"), "b")
+    links = cut_lineage(_similar(near.where(_may_be_similar()).select(F.col("doc_x").alias("a"), F.col("doc_y").alias("b")), texts))
     groups = components(links)
     members = found.where("kind = 2").select(F.col("a").alias("signature"), F.col("b").alias("set"))
     more = _across_components(members.join(first, "set"), groups)
@@ -255,18 +272,28 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     )
 
 
+def _named(sets: DataFrame, suffix: str) -> DataFrame:
+    return sets.toDF(*[f"{c}_{suffix}" for c in sets.columns])
+
+
+def _may_be_similar():
+    """False only where the parity bits of sets x and y prove that they differ in too many elements."""
+    num, den = SIMILARITY
+    bits = F.aggregate(F.zip_with("parity_x", "parity_y", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    return bits * (den + num) <= (F.col("size_x") + F.col("size_y")) * (den - num)
+
+
 def _across_components(members: DataFrame, groups: DataFrame) -> DataFrame | None:
     """Pairs still open in large groups of one signature: members outside the group's largest component with all of other components."""
-    known = members.join(groups.withColumnRenamed("node", "doc"), "doc", "left").select("signature", "doc", F.coalesce("component", "doc").alias("component"))
+    known = members.join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
     counts = known.groupBy("signature", "component").count()
     largest = counts.groupBy("signature").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("n")).where("n > 1").drop("n")
-    open_ = cut_lineage(known.join(largest, "signature"))
+    open_ = cut_lineage(known.join(largest, "signature").select("signature", "doc", "size", "parity", "component", "main"))
     if open_.isEmpty():
         return None
-    left = open_.where("component != main").select("signature", F.col("doc").alias("x"), F.col("component").alias("cx"))
-    right = open_.select("signature", F.col("doc").alias("y"), F.col("component").alias("cy"))
-    pairs = left.join(right, "signature").where("cx != cy")
-    return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    left, right = _named(open_.where("component != main"), "x"), _named(open_, "y")
+    pairs = left.join(right, (F.col("signature_x") == F.col("signature_y")) & (F.col("component_x") != F.col("component_y")) & _may_be_similar())
+    return pairs.select(F.least("doc_x", "doc_y").alias("a"), F.greatest("doc_x", "doc_y").alias("b")).distinct()
 
 
 def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
