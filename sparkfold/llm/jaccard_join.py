@@ -42,6 +42,8 @@ SIMILARITY = (75, 100)
 BYTES_PER_BUCKET = 24 << 20
 #: In a group of up to so many sets with one signature, all pairs are compared at once.
 SMALL_GROUP = 6
+#: Up to so many ids (8 bytes each) are sent to every task.
+MOST_BROADCAST_KEYS = 1 << 20
 
 SIGNED = {"signature": np.uint64, "set": np.int64}
 SIZED = {"key": np.int64, "set": np.int64, "size": np.uint32, "parity": "V256"}
@@ -242,6 +244,11 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 start += len(part)
             yield rows.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
+    pairs = cut_lineage(pairs)
+    wanted = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
+    if wanted.count() <= MOST_BROADCAST_KEYS:  # else Spark shuffles all texts to find those of the pairs
+        wanted = F.broadcast(wanted)
+    texts = texts.join(wanted, "key", "left_semi")
     joined = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     return joined.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
@@ -288,9 +295,10 @@ def _across_components(members: DataFrame, groups: DataFrame) -> DataFrame | Non
     known = members.join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
     counts = known.groupBy("signature", "component").count()
     largest = counts.groupBy("signature").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("n")).where("n > 1").drop("n")
-    open_ = cut_lineage(known.join(largest, "signature").select("signature", "doc", "size", "parity", "component", "main"))
-    if open_.isEmpty():
+    largest = cut_lineage(largest)
+    if largest.isEmpty():
         return None
+    open_ = known.join(largest, "signature").select("signature", "doc", "size", "parity", "component", "main")
     left, right = _named(open_.where("component != main"), "x"), _named(open_, "y")
     pairs = left.join(right, (F.col("signature_x") == F.col("signature_y")) & (F.col("component_x") != F.col("component_y")) & _may_be_similar())
     return pairs.select(F.least("doc_x", "doc_y").alias("a"), F.greatest("doc_x", "doc_y").alias("b")).distinct()
