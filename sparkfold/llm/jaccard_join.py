@@ -14,7 +14,7 @@ signature, and sets are compared only if they share one.
 * A set that fills no more than d parts sends all, and also its first single
   shingles, which two such sets must share.
 
-A sketch of 2,048 parity bits bounds from below in how many elements two sets
+A sketch of two to four parity bits an element bounds from below in how many elements two sets
 differ, which spares most dissimilar pairs a look at their texts; the others are
 compared in full before they count as linked. Equal sets travel as one, so
 copies make no pairs. Rows that share an id count as one document.
@@ -46,8 +46,7 @@ SMALL_GROUP = 6
 MOST_BROADCAST_KEYS = 1 << 20
 
 SIGNED = {"signature": np.uint64, "set": np.int64}
-SIZED = {"key": np.int64, "set": np.int64, "size": np.uint32, "parity": "V256"}
-PARITY_BITS = 2048
+SIZED = {"key": np.int64, "set": np.int64, "size": np.uint32}
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -124,20 +123,33 @@ def _set_ids(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return mix(sums[offsets[1:]] - sums[offsets[:-1]] + np.diff(offsets).astype(np.uint64)).view(np.int64)
 
 
+def _parity_words(size: np.ndarray) -> np.ndarray:
+    """64-bit words of a set's sketch: a power of two, at least 8."""
+    return 1 << np.maximum(3, np.frexp(np.maximum(size, 1).astype(float))[1].astype(np.int64) - 5)
+
+
 def _parity(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """2,048 bits a set, each the parity of its elements that fall there. Sets differ in at least as many elements as bits."""
-    doc = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    place = doc * PARITY_BITS + (shingles >> np.uint64(11) & np.uint64(PARITY_BITS - 1)).astype(np.int64)
-    odd = (np.bincount(place, minlength=(len(offsets) - 1) * PARITY_BITS) & 1).astype(np.uint8)
-    return np.packbits(odd).view("V256")
+    """The sketches one after another: each bit the parity of the elements that fall there.
 
+    Two sets differ in at least as many elements as sketches of one length do in
+    bits; the halves of a longer one, laid over each other, make the shorter.
+    """
+    size = np.diff(offsets)
+    words = _parity_words(size)
+    doc = np.repeat(np.arange(len(size)), size)
+    bits = (words * 64)[doc].astype(np.uint64)
+    place = ((np.cumsum(words) - words) * 64)[doc] + (shingles >> np.uint64(11) & (bits - np.uint64(1))).astype(np.int64)
+    odd = (np.bincount(place, minlength=int(words.sum()) * 64) & 1).astype(np.uint8)
+    return np.packbits(odd, bitorder="little").view(np.int64)
 
-def _signed(batches: Iterable[pa.RecordBatch], common: np.ndarray) -> Iterator[tuple[buckets.Columns, buckets.Columns]]:
+
+def _signed(batches: Iterable[pa.RecordBatch], common: np.ndarray) -> Iterator[tuple[buckets.Columns, buckets.Columns, np.ndarray]]:
     for rows, data, offsets in text_chunks(batches):
         shingles, bounds = shingle_sets(data, offsets)
         ids = _set_ids(shingles, bounds)
         signature, doc = _signatures(shingles, bounds, common)
-        yield {"signature": signature, "set": ids[doc]}, {"key": rows.column("key").to_numpy(), "set": ids, "size": np.diff(bounds).astype(np.uint32), "parity": _parity(shingles, bounds)}
+        sized = {"key": rows.column("key").to_numpy(), "set": ids, "size": np.diff(bounds).astype(np.uint32)}
+        yield {"signature": signature, "set": ids[doc]}, sized, _parity(shingles, bounds)
 
 
 def _common_signatures(texts: DataFrame, total: int) -> np.ndarray:
@@ -181,8 +193,9 @@ def _candidates(texts: DataFrame) -> DataFrame:
         sizes = []
 
         def signed():
-            for signs, sized in _signed(batches, common):
-                sizes.append(sized)
+            for signs, sized, parity in _signed(batches, common):
+                row = buckets.pack(np.full(len(sized["key"]), n + int(sized["key"][0]) % n), sized, columns)
+                sizes.append(row.set_column(row.schema.get_field_index("parity"), "parity", pa.array([parity.tobytes()], pa.binary())))
                 yield signs
 
         for part in buckets.collected(signed()):
@@ -191,19 +204,21 @@ def _candidates(texts: DataFrame) -> DataFrame:
             new = np.ones(len(order), bool)
             new[1:] = (part["signature"][1:] != part["signature"][:-1]) | (part["set"][1:] != part["set"][:-1])
             yield buckets.pack((part["signature"][new] % np.uint64(n)).astype(np.int64), {c: v[new] for c, v in part.items()}, columns)
-        for part in buckets.collected(sizes):
-            yield buckets.pack(n + part["key"] % n, part, columns)
+            yield from sizes
+            sizes.clear()
+        yield from sizes
 
     def match(table: pa.Table) -> pa.Table:
         if table.column("bucket")[0].as_py() >= n:
             part = buckets.unpack(table, SIZED)
-            words = pa.array(np.frombuffer(part["parity"].tobytes(), np.int64))
+            words = np.frombuffer(b"".join(table.column("parity").to_pylist()), np.int64)
+            bounds = np.append(0, np.cumsum(_parity_words(part["size"])))
             return pa.table({
                 "kind": np.zeros(len(part["key"]), np.int32),
                 "a": part["key"],
                 "b": part["set"],
                 "size": part["size"].astype(np.int64),
-                "parity": pa.ListArray.from_arrays(np.arange(len(part["key"]) + 1, dtype=np.int32) * (PARITY_BITS // 64), words),
+                "parity": pa.ListArray.from_arrays(bounds.astype(np.int32), words),
             })
         part = buckets.unpack(table, SIGNED)
         order = np.lexsort((part["set"], part["signature"]))
@@ -286,8 +301,14 @@ def _named(sets: DataFrame, suffix: str) -> DataFrame:
 def _may_be_similar():
     """False only where the parity bits of sets x and y prove that they differ in too many elements."""
     num, den = SIMILARITY
-    bits = F.aggregate(F.zip_with("parity_x", "parity_y", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
-    return bits * (den + num) <= (F.col("size_x") + F.col("size_y")) * (den - num)
+    words = F.least(F.size("parity_x"), F.size("parity_y"))
+
+    def folded(parity: str):
+        return F.when(F.size(parity) > words, F.zip_with(F.slice(parity, 1, words), F.slice(parity, words + 1, words), lambda x, y: x.bitwiseXOR(y))).otherwise(F.col(parity))
+
+    bits = F.aggregate(F.zip_with(folded("parity_x"), folded("parity_y"), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    most = (F.col("size_x") + F.col("size_y")) * (den - num)
+    return F.when(F.abs(F.col("size_x") - F.col("size_y")) * (den + num) > most, F.lit(False)).otherwise(bits * (den + num) <= most)
 
 
 def _across_components(members: DataFrame, groups: DataFrame) -> DataFrame | None:
