@@ -39,7 +39,7 @@ from sparkfold.tables import read_table
 FOLDS, HELD_OUT = 7, 2
 #: Pairs seen up to so many times are discounted.
 DISCOUNTED = 5
-BYTES_PER_TABLE = 24 << 20
+BYTES_PER_TABLE = 12 << 20
 
 START, END = (int(x) & ~0xFFFF for x in mix(np.array([2**63, 2**63 + 1], np.uint64)))
 _HISTORY = np.uint64(0xFFFFFFFFFFFF0000)  # 48 bits tell words apart and cost two bytes less a token
@@ -147,7 +147,7 @@ def katz_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     tables = buckets.bucket_count(buckets.text_bytes(texts), BYTES_PER_TABLE)
 
     def send(batches):
-        for part in buckets.collected(_tokens(batches), 2 * buckets.FLUSH_RECORDS):
+        for part in buckets.collected(_tokens(batches), buckets.FLUSH_RECORDS):
             order = np.argsort(part["word"], kind="stable")  # equal words side by side compress
             part = {c: v[order] for c, v in part.items()}
             yield buckets.pack((part["word"] >> np.uint64(24)).astype(np.int64) % tables, part)
