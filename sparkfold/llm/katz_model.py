@@ -11,8 +11,8 @@ exactly.
 Tokens are dealt by word: a table of a range of words holds the counts of every pair
 that ends in one of them. There each token is looked up at once. Tokens of unseen pairs
 go on to the table of their history, which has the backoff weights. A document's score
-is the sum of what both tables find, so no model is sent anywhere, and a frequent word's
-counts are added up as arrays of one task.
+is the sum of what both tables find, so no model is sent anywhere. A word so frequent
+that it would fill much of a table is counted beforehand and dealt by its history.
 
 Words are lower-case (A-Z only); each text ends in an end token. Rows that share an id
 are scored as one document. A null text is an empty one: only its end token.
@@ -77,13 +77,44 @@ def _starts(*keys: np.ndarray) -> np.ndarray:
     return new
 
 
-def _look_up(part: buckets.Columns, tables: int) -> Iterator[pa.RecordBatch]:
+def _frequent(texts: DataFrame, total: int, tables: int) -> tuple[np.ndarray, np.ndarray]:
+    """Words that a sample finds in an eighth of a table or more, and their exact counts in training."""
+
+    def words(batches):
+        for part in _tokens(batches):
+            yield pa.RecordBatch.from_pydict({"word": part["word"].view(np.int64)})
+
+    if tables == 1:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    sampled = texts.sample(min(1.0, buckets.SAMPLE_BYTES / total), seed=7).mapInArrow(words, "word long").toArrow().column("word").to_numpy()
+    found, times = np.unique(sampled.view(np.uint64), return_counts=True)
+    found = found[times > len(sampled) / tables / 8]
+
+    def count(batches):
+        totals = np.zeros(len(found), np.int64)
+        for part in _tokens(batches):
+            word = part["word"][part["held"] == 0]
+            place = np.minimum(np.searchsorted(found, word), len(found) - 1)
+            totals += np.bincount(place[found[place] == word], minlength=len(found))
+        yield pa.RecordBatch.from_pydict({"at": np.arange(len(found)), "n": totals})
+
+    counts = np.zeros(len(found), np.int64)
+    if len(found):
+        for row in texts.mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).collect():
+            counts[row["at"]] = row["n"]
+    return found, counts
+
+
+def _look_up(part: buckets.Columns, tables: int, frequent: np.ndarray, frequent_counts: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Count the pairs of a range of words and look up its tokens: sums by document, by history, and unseen pairs."""
     order = np.lexsort((part["history"], part["word"]))
     word, history, key, held = (part[c][order] for c in TOKEN)
     new_word, new_pair = _starts(word), _starts(word, history)
     number, pair = np.cumsum(new_word) - 1, np.cumsum(new_pair) - 1
     count = np.bincount(number, held == 0)
+    here = count.sum()
+    often = np.isin(word[new_word], frequent)
+    count[often] = frequent_counts[np.searchsorted(frequent, word[new_word][often])]
     pair_count = np.bincount(pair, held == 0)
     c, r = count[number], pair_count[pair]
     seen = r > 0
@@ -103,7 +134,7 @@ def _look_up(part: buckets.Columns, tables: int) -> Iterator[pa.RecordBatch]:
     by_history = lambda h: (tables + (h >> np.uint64(16)) % np.uint64(tables)).astype(np.int64)
     yield buckets.pack(by_history(histories), {c: sums[c].astype(t) for c, t in FOLLOWERS.items()}, STORED)
     yield buckets.pack(by_history(history[~seen]), {"history": history[~seen], "key": key[~seen]}, STORED)
-    totals = [*(np.count_nonzero(pair_count == k) for k in range(1, DISCOUNTED + 2)), int(count.sum()), np.count_nonzero(count)]
+    totals = [*(np.count_nonzero(pair_count == k) for k in range(1, DISCOUNTED + 2)), int(here), np.count_nonzero(count[~often])]
     yield pa.RecordBatch.from_pydict({"totals": [totals]})
 
 
@@ -144,16 +175,19 @@ def katz_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     """One row a document: log10 probability under the model (``score``) and under single words (``base_score``)."""
     spark = docs.sparkSession
     texts = keyed(docs, id_column, text_column).select("key", "text")
-    tables = buckets.bucket_count(buckets.text_bytes(texts), BYTES_PER_TABLE)
+    total = buckets.text_bytes(texts)
+    tables = buckets.bucket_count(total, BYTES_PER_TABLE)
+    frequent, frequent_counts = _frequent(texts, total, tables)
 
     def send(batches):
         for part in buckets.collected(_tokens(batches), buckets.FLUSH_RECORDS):
             order = np.argsort(part["word"], kind="stable")  # equal words side by side compress
             part = {c: v[order] for c, v in part.items()}
-            yield buckets.pack((part["word"] >> np.uint64(24)).astype(np.int64) % tables, part)
+            spread = np.where(np.isin(part["word"], frequent), part["history"] >> np.uint64(20), np.uint64(0))
+            yield buckets.pack((((part["word"] >> np.uint64(24)) + spread) % np.uint64(tables)).astype(np.int64), part)
 
     def look_up(table: pa.Table) -> pa.Table:
-        return pa.concat_tables([pa.Table.from_batches([b]) for b in _look_up(buckets.unpack(table, TOKEN), tables)], promote_options="default").select(names)
+        return pa.concat_tables([pa.Table.from_batches([b]) for b in _look_up(buckets.unpack(table, TOKEN), tables, frequent, frequent_counts)], promote_options="default").select(names)
 
     schema = buckets.packed_schema(STORED) + ", totals array<long>"
     names = ["bucket", *STORED, "totals"]
@@ -163,6 +197,7 @@ def katz_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     stored = spark.read.schema(schema).parquet(folder)
     sums = stored.where("totals is not null").agg(*[F.coalesce(F.sum(F.col("totals")[i]), F.lit(0)) for i in range(len(TOTALS))]).first()
     *pairs, train_tokens, vocabulary = sums
+    vocabulary += int(np.count_nonzero(frequent_counts))
     discount, outcomes = discounts(pairs), train_tokens + vocabulary + 1
     scored = stored.where("totals is null").drop("totals").groupBy("bucket").applyInArrow(
         lambda table: _evaluate(table, tables, discount, outcomes), "key long, n_tokens long, n_known long, base_score double, score double"
