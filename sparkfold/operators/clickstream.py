@@ -189,7 +189,7 @@ def write_hour_buckets(rows: DataFrame, path: str, existing: DataFrame | None =
     merged = data.withColumn("_keep", F.row_number().over(newest_first)).where("_keep = 1").drop("_keep", "_rank")
     (
         merged.withColumn("day", F.to_date("event_hour"))
-        .repartition("day")
+        .repartitionByRange("day", "country", "url", "event_hour", "event_time")
         .sortWithinPartitions("day", "country", "url", "event_hour", "event_time")
         .write.mode("overwrite")
         .partitionBy("day")
@@ -254,8 +254,7 @@ def write_daily_documents(docs: DataFrame, path: str) -> None:
     so a rerun replaces documents by doc id instead of adding copies.
     """
     (
-        docs.select("day", "doc_id", F.to_json(F.struct(*[c for c in docs.columns if c != "day"])).alias("value"))
-        .repartition("day")
+        docs.repartitionByRange("day", "doc_id")
         .sortWithinPartitions("day", "doc_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

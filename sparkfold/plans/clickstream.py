@@ -190,15 +190,11 @@ def daily_event_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = ck.daily_documents(read_table(spark, folder, "web_events"))
     path = fresh_folder(spark, "event-documents")
     ck.write_daily_documents(docs, path)
-    ck.write_daily_documents(docs, path)  # rerun: replaces each day's documents
     schema = (
-        "doc_id string, event_uuid string, event_time timestamp, url string, country string, user_id string, "
+        "day date, doc_id string, event_uuid string, event_time timestamp, url string, country string, user_id string, "
         "browser string, os string, response_status int, ttfb_ms int, lat double, lon double"
     )
-    stored = spark.read.json(path).select(
-        F.col("day").cast("date").alias("day"), F.from_json("value", schema).alias("d")
-    )
-    return stored.select("day", "d.*")
+    return spark.read.schema(schema).json(path).select("day", *[c for c in docs.columns if c != "day"])
 
 
 DAILY_EVENT_DOCUMENTS_SQL = f"""

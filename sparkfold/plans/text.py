@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -354,11 +354,15 @@ INTERSECT SELECT word FROM ({_PLAIN_SQL}) WHERE class = 'Neg'
 """
 
 
+#: Slots that words are hashed to: the same for any number of distinct words, none of which is dropped.
+SENTIMENT_FEATURES = 1 << 20
+
+
 def sentiment_pipeline() -> Pipeline:
     """Word counts of plain tokens into an L2-penalised logistic regression."""
     return Pipeline(
         stages=[
-            CountVectorizer(inputCol="tokens", outputCol="features", minDF=2.0),
+            HashingTF(inputCol="tokens", outputCol="features", numFeatures=SENTIMENT_FEATURES),
             LogisticRegression(featuresCol="features", labelCol="label", regParam=0.05, elasticNetParam=0.0, maxIter=100),
         ]
     )

@@ -36,6 +36,9 @@ def timed_events(events: DataFrame) -> DataFrame:
     return events.withColumn("event_ts", stamp_ts("event_time")).where(F.col("event_ts").isNotNull()).withWatermark("event_ts", WATERMARK)
 
 
+WRITERS_PER_FOLDER = 4
+
+
 def parse_events(spark: SparkSession, folder: str) -> DataFrame:
     return rn.stream_table(spark, folder, "web_events")
 
@@ -55,20 +58,20 @@ def stream_partitioned_sink(spark: SparkSession, folder: str) -> DataFrame:
     columns = events.columns
     ts = stamp_ts("event_time")
     landed = events.where(ts.isNotNull()).select(*columns, F.to_date(ts).alias("event_date"), F.hour(ts).alias("event_hour"))
-    # One writer task per (date, hour) folder in each micro-batch keeps the file count per folder low.
-    landed = landed.repartition("event_date", "event_hour")
+    # A few writer tasks per (date, hour) folder: few files, and no task holds a busy hour whole.
+    landed = landed.repartition("event_date", "event_hour", F.pmod(F.xxhash64("event_uuid"), F.lit(WRITERS_PER_FOLDER)))
     rn.run_append(landed, out, ck, partition_by=["event_date", "event_hour"])
     back = spark.read.parquet(out)
     return back.select(*columns, F.col("event_date").cast("date"), F.col("event_hour").cast("int"))
 
 
 def keyed_messages(events: DataFrame) -> DataFrame:
-    """Topic messages: key = user id, value = the event as a JSON line, partition = the user id's last digit."""
+    """Topic messages: key = user id, value = the event line, partition = one less than the user id's last digit (0 goes last)."""
     last = F.substring(F.col("user_id"), -1, 1)
     return events.select(
         F.col("user_id").alias("key"),
-        F.to_json(F.struct(*[F.col(c) for c in events.columns])).alias("value"),
-        F.when(last.rlike("^[0-9]$"), last.cast("int") % TOPIC_PARTITIONS).alias("partition"),
+        F.concat_ws("\t", *[F.coalesce(F.col(c), F.lit("")) for c in ("event_uuid", "event_time", "url", "user_id")]).alias("value"),
+        F.when(last.rlike("^[0-9]$"), F.pmod(last.cast("int") - 1, F.lit(TOPIC_PARTITIONS))).alias("partition"),
     )
 
 
@@ -185,7 +188,7 @@ SELECT event_uuid, event_time, url, user_id, country, location, browser, os, res
   CAST(ts AS DATE) AS event_date, hour(ts) AS event_hour FROM ({_TIMED_SQL})
 """
 STREAM_PARTITION_SHARES_SQL = f"""
-WITH m AS (SELECT CASE WHEN regexp_matches(right(user_id, 1), '^[0-9]$') THEN CAST(right(user_id, 1) AS INTEGER) % {TOPIC_PARTITIONS} END
+WITH m AS (SELECT CASE WHEN regexp_matches(right(user_id, 1), '^[0-9]$') THEN (CAST(right(user_id, 1) AS INTEGER) + {TOPIC_PARTITIONS} - 1) % {TOPIC_PARTITIONS} END
              AS partition FROM web_events),
 c AS (SELECT partition, COUNT(*) AS n_messages FROM m GROUP BY partition)
 SELECT partition, n_messages, 100.0 * n_messages / SUM(n_messages) OVER () AS share_pct FROM c
