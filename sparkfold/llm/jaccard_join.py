@@ -15,7 +15,8 @@ signature, and sets are compared only if they share one.
   shingles, which two such sets must share.
 
 A sketch of two to four parity bits an element bounds from below in how many elements two sets
-differ, which spares most dissimilar pairs a look at their texts; the others are
+differ, which spares most dissimilar pairs a look at their texts. Its shortest form, eight
+words, is looked at first. The pairs that pass are
 compared in full before they count as linked. Equal sets travel as one, so
 copies make no pairs. Rows that share an id count as one document.
 """
@@ -40,6 +41,8 @@ SHINGLE = 5
 #: Linked: intersection / union of at least 75 / 100.
 SIMILARITY = (75, 100)
 BYTES_PER_BUCKET = 24 << 20
+#: 64-bit words of the shortest sketch.
+LEAST_WORDS = 8
 #: In a group of up to so many sets with one signature, all pairs are compared at once.
 SMALL_GROUP = 6
 #: Up to so many ids (8 bytes each) are sent to every task.
@@ -124,8 +127,8 @@ def _set_ids(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _parity_words(size: np.ndarray) -> np.ndarray:
-    """64-bit words of a set's sketch: a power of two, at least 8."""
-    return 1 << np.maximum(3, np.frexp(np.maximum(size, 1).astype(float))[1].astype(np.int64) - 5)
+    """64-bit words of a set's sketch: a power of two, at least ``LEAST_WORDS``."""
+    return 1 << np.maximum(LEAST_WORDS.bit_length() - 1, np.frexp(np.maximum(size, 1).astype(float))[1].astype(np.int64) - 5)
 
 
 def _parity(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -143,6 +146,10 @@ def _parity(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.packbits(odd, bitorder="little").view(np.int64)
 
 
+def _lists(rows: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(0, rows.size + 1, rows.shape[1], dtype=np.int32), rows.ravel())
+
+
 def _signed(batches: Iterable[pa.RecordBatch], common: np.ndarray) -> Iterator[tuple[buckets.Columns, buckets.Columns, np.ndarray]]:
     for rows, data, offsets in text_chunks(batches):
         shingles, bounds = shingle_sets(data, offsets)
@@ -183,7 +190,7 @@ def _group_pairs(signature: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np
 
 
 def _candidates(texts: DataFrame) -> DataFrame:
-    """Rows (``kind``, ``a``, ``b``, ``size``, ``parity``): documents with their set, pairs of sets, members of large groups."""
+    """Rows (``kind``, ``a``, ``b``, ``size``, ``parity``, ``brief``: its shortest form): documents with their set, pairs of sets, members of large groups."""
     total = buckets.text_bytes(texts)
     n = buckets.bucket_count(total, BYTES_PER_BUCKET)
     common = _common_signatures(texts, total)
@@ -219,6 +226,7 @@ def _candidates(texts: DataFrame) -> DataFrame:
                 "b": part["set"],
                 "size": part["size"].astype(np.int64),
                 "parity": pa.ListArray.from_arrays(bounds.astype(np.int32), words),
+                "brief": _lists(np.bitwise_xor.reduceat(words.reshape(-1, LEAST_WORDS), bounds[:-1] // LEAST_WORDS)),
             })
         part = buckets.unpack(table, SIGNED)
         order = np.lexsort((part["set"], part["signature"]))
@@ -234,10 +242,11 @@ def _candidates(texts: DataFrame) -> DataFrame:
             "b": np.append(pairs[:, 1], ids[large]),
             "size": np.zeros(len(kind), np.int64),
             "parity": pa.nulls(len(kind), pa.list_(pa.int64())),
+            "brief": pa.nulls(len(kind), pa.list_(pa.int64())),
         })
 
     packed = texts.mapInArrow(send, buckets.packed_schema(columns))
-    return cut_lineage(packed.groupBy("bucket").applyInArrow(match, "kind int, a long, b long, size long, parity array<long>"))
+    return cut_lineage(packed.groupBy("bucket").applyInArrow(match, "kind int, a long, b long, size long, parity array<long>, brief array<long>"))
 
 
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -276,7 +285,7 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     texts = keyed(docs, id_column, text_column).select("key", "text")
     found = _candidates(texts)
     sized = found.where("kind = 0").select(F.col("a").alias("doc_id"), F.col("b").alias("set"), F.col("size").alias("n_shingles"))
-    first = found.where("kind = 0 and size > 0").groupBy(F.col("b").alias("set")).agg(F.min_by(F.struct(F.col("a").alias("doc"), "size", "parity"), "a").alias("of")).select("set", "of.*")
+    first = found.where("kind = 0 and size > 0").groupBy(F.col("b").alias("set")).agg(F.min_by(F.struct(F.col("a").alias("doc"), "size", "parity", "brief"), "a").alias("of")).select("set", "of.*")
 
     near = found.where("kind = 1").select("a", "b").distinct()
     near = near.join(_named(first, "x").withColumnRenamed("set_x", "a"), "a").join(_named(first, "y").withColumnRenamed("set_y", "b"), "b")
@@ -308,7 +317,12 @@ def _may_be_similar():
 
     bits = F.aggregate(F.zip_with(folded("parity_x"), folded("parity_y"), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
     most = (F.col("size_x") + F.col("size_y")) * (den - num)
-    return F.when(F.abs(F.col("size_x") - F.col("size_y")) * (den + num) > most, F.lit(False)).otherwise(bits * (den + num) <= most)
+    few = sum((F.bit_count(F.col("brief_x")[i].bitwiseXOR(F.col("brief_y")[i])) for i in range(LEAST_WORDS)), F.lit(0))
+    return (
+        F.when(F.abs(F.col("size_x") - F.col("size_y")) * (den + num) > most, F.lit(False))
+        .when(few * (den + num) > most, F.lit(False))
+        .otherwise(bits * (den + num) <= most)
+    )
 
 
 def _across_components(members: DataFrame, groups: DataFrame) -> DataFrame | None:
@@ -319,7 +333,7 @@ def _across_components(members: DataFrame, groups: DataFrame) -> DataFrame | Non
     largest = cut_lineage(largest)
     if largest.isEmpty():
         return None
-    open_ = known.join(largest, "signature").select("signature", "doc", "size", "parity", "component", "main")
+    open_ = known.join(largest, "signature").select("signature", "doc", "size", "parity", "brief", "component", "main")
     left, right = _named(open_.where("component != main"), "x"), _named(open_, "y")
     pairs = left.join(right, (F.col("signature_x") == F.col("signature_y")) & (F.col("component_x") != F.col("component_y")) & _may_be_similar())
     return pairs.select(F.least("doc_x", "doc_y").alias("a"), F.greatest("doc_x", "doc_y").alias("b")).distinct()
