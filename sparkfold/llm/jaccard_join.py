@@ -291,8 +291,8 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     near = near.join(_named(first, "x").withColumnRenamed("set_x", "a"), "a").join(_named(first, "y").withColumnRenamed("set_y", "b"), "b")
     links = cut_lineage(_similar(near.where(_may_be_similar()).select(F.col("doc_x").alias("a"), F.col("doc_y").alias("b")), texts))
     groups = components(links)
-    members = found.where("kind = 2").select(F.col("a").alias("signature"), F.col("b").alias("set"))
-    more = _across_components(members.join(first, "set"), groups)
+    members = found.where("kind = 2").select(F.col("a").alias("signature"), F.col("b").alias("set")).join(first.select("set", "doc"), "set")
+    more = _across_components(members, first, groups)
     if more is not None:
         links = links.union(cut_lineage(_similar(more, texts)))
         groups = components(links)
@@ -325,17 +325,26 @@ def _may_be_similar():
     )
 
 
-def _across_components(members: DataFrame, groups: DataFrame) -> DataFrame | None:
-    """Pairs still open in large groups of one signature: members outside the group's largest component with all of other components."""
-    known = members.join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+def _across_components(members: DataFrame, first: DataFrame, groups: DataFrame) -> DataFrame | None:
+    """Pairs still open in large groups of one signature.
+
+    Members outside the group's largest component are compared with that component,
+    once however many signatures they share with it, and with each other.
+    """
+    known = cut_lineage(members.join(groups.withColumnRenamed("node", "doc"), "doc", "left").select("signature", "doc", F.coalesce("component", "doc").alias("component")))
     counts = known.groupBy("signature", "component").count()
     largest = counts.groupBy("signature").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("n")).where("n > 1").drop("n")
-    largest = cut_lineage(largest)
-    if largest.isEmpty():
+    outside = cut_lineage(known.join(largest, "signature").where("component != main"))
+    if outside.isEmpty():
         return None
-    open_ = known.join(largest, "signature").select("signature", "doc", "size", "parity", "brief", "component", "main")
-    left, right = _named(open_.where("component != main"), "x"), _named(open_, "y")
-    pairs = left.join(right, (F.col("signature_x") == F.col("signature_y")) & (F.col("component_x") != F.col("component_y")) & _may_be_similar())
+    sketches = first.select("doc", "size", "parity", "brief")
+    grouped = sketches.join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+    left, right = _named(outside.select("doc", "main").distinct().join(sketches, "doc"), "x"), _named(grouped, "y")
+    with_main = left.join(right, (F.col("main_x") == F.col("component_y")) & _may_be_similar())
+    apart = outside.select("signature", "doc", "component").join(sketches, "doc")
+    left, right = _named(apart, "x"), _named(apart, "y")
+    others = left.join(right, (F.col("signature_x") == F.col("signature_y")) & (F.col("component_x") < F.col("component_y")) & _may_be_similar())
+    pairs = with_main.select("doc_x", "doc_y").union(others.select("doc_x", "doc_y"))
     return pairs.select(F.least("doc_x", "doc_y").alias("a"), F.greatest("doc_x", "doc_y").alias("b")).distinct()
 
 
