@@ -2,7 +2,7 @@
 
 Jobs that write intermediate or final files put them under the folder named by
 ``spark.checkpoint.dir``. On a cluster that setting points at shared storage
-(HDFS, S3, ...); it is never replaced by a machine-local folder here.
+(HDFS, S3, ...).
 """
 
 from __future__ import annotations
@@ -34,8 +34,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for files a job writes.
 
     ``spark.checkpoint.dir`` when set (the cluster names its shared storage
-    there); otherwise a folder inside the session's warehouse, which a cluster
-    also keeps on shared storage. Never a folder local to one machine.
+    there); otherwise a folder inside the session's warehouse. Spark's default
+    warehouse is on the driver's own disk, so a cluster must set one of the two.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
