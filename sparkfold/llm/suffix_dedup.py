@@ -10,8 +10,8 @@ which is enough to meet every repeated string:
    there, so a text that a third of all documents share sends one suffix a task.
 2. A range is sorted by gram, text and document. A run equal to one of an earlier
    document is a repeat as a whole. Where runs share the gram but not the whole
-   text, or the gram lies on a boundary between ranges, the first of each text is
-   looked at closer.
+   text, or the gram lies on a boundary between ranges, all that are no such repeat are
+   looked at closer: a document may hold a text twice, and both may repeat an earlier one.
 3. Those few send their actual bytes, and every window among them is compared.
 
 Documents are ordered by id; a null id comes first, rows that share an id count as
@@ -157,7 +157,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
             return pa.table(buckets.unpack(table, SPAN))
         part, new_gram, new_text, repeat = _settle(buckets.unpack(table, RUN))
         group = np.cumsum(new_gram) - 1
-        close = new_text & ((np.bincount(group, new_text)[group] > 1) | np.isin(part["gram"], splitters))
+        close = ~repeat & ((np.bincount(group, new_text)[group] > 1) | np.isin(part["gram"], splitters))
         found = _covered(part, repeat, length)
         # a run to look at closer is a negative span: its first window and the one after its last
         first = part["first"][close].astype(np.int64)

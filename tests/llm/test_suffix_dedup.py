@@ -61,6 +61,21 @@ def test_report_equals_brute_force(spark, monkeypatch, per_range):
     assert got == brute_force(docs, 50)
 
 
+@pytest.mark.parametrize("per_range", [24 << 20, 500])
+def test_passage_held_twice_by_one_document(spark, monkeypatch, per_range):
+    monkeypatch.setattr(suffix_dedup, "BYTES_PER_RANGE", per_range)
+    rng = random.Random(8)
+    # texts made up for the test: the later document holds each passage twice, in the same surroundings
+    some = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    docs = []
+    for i in range(40):
+        passage, before, after = some(rng.randint(50, 120)), some(60), some(60)
+        docs += [(2 * i, some(60) + passage + some(60)), (2 * i + 1, (before + passage + after) * 2)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string").repartition(3)
+    got = {r.doc_id: tuple(r)[1:] for r in suffix_dedup.removal_report(frame).collect()}
+    assert got == brute_force(docs, 50)
+
+
 def test_common_gram_is_dealt_over_ranges(spark, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "BYTES_PER_RANGE", 500)
     rng = random.Random(5)
