@@ -1,7 +1,9 @@
 """Near-copies among vectors by a pivot-permutation index.
 
-Reference vectors (pivots) are drawn from the table. Each vector is described by
-the few pivots nearest to it, and near-copies have nearly the same ones. The inverted
+Reference vectors (pivots) are drawn from the table, so far apart that no vector is a
+near-copy of two: a large group of near-copies gives one pivot, and the others tell its
+members from the rest. Each vector is described by the few pivots nearest to it, and
+near-copies have nearly the same ones. The inverted
 lists hold vectors by label and by two of their pivots, so two vectors meet in a list
 once they share two; a pair that shares more is compared in the first such list only.
 Comparison is by cosine in double precision.
@@ -29,6 +31,8 @@ from sparkfold.tables import read_table
 
 LEAST_COSINE = 0.93
 PIVOTS = 64
+#: Vectors drawn to choose the pivots from.
+DRAWN = 1024
 NEAREST = 4
 BLOCK = 1024
 ROWS_PER_TASK = 50_000
@@ -42,6 +46,17 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _apart(vectors: np.ndarray, least: float) -> np.ndarray:
+    """The first vectors that lie more than twice the angle of a link from each other, up to the number of pivots."""
+    most = np.cos(min(2 * np.arccos(least), np.pi))
+    free, chosen = np.ones(len(vectors), bool), []
+    while free.any() and len(chosen) < PIVOTS:
+        chosen.append(int(free.argmax()))
+        free &= vectors @ vectors[chosen[-1]] < most
+        free[chosen[-1]] = False
+    return vectors[chosen]
+
+
 def _lists(vectors: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each vector's nearest pivots as bits, and its lists: the vector's number and the two pivots as one number."""
     near = min(NEAREST, len(pivots))
@@ -111,11 +126,9 @@ def near_vectors(vectors: DataFrame, least: float = LEAST_COSINE, id_column: str
     own = own.groupBy("vec_id").agg(F.min(F.struct("embedding", "label")).alias("of")).select("vec_id", "of.*")
     finite = F.forall("embedding", lambda x: F.coalesce((F.abs(x) < float("inf")) & ~F.isnan(x), F.lit(False)))
     usable = own.where(F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
-    drawn = usable.orderBy(F.xxhash64("vec_id")).select("embedding").limit(PIVOTS).collect()
-    pivots: dict[int, list] = {}
-    for row in drawn:
-        pivots.setdefault(len(row.embedding), []).append(row.embedding)
-    pivots = {n: np.array(p) / np.linalg.norm(p, axis=1, keepdims=True) for n, p in pivots.items()}
+    drawn = usable.orderBy(F.xxhash64("vec_id")).select("embedding").limit(DRAWN).toArrow().column("embedding").combine_chunks()
+    sizes = np.asarray(drawn.value_lengths())
+    pivots = {int(n): _apart(_matrix(drawn.take(pa.array(np.flatnonzero(sizes == n)))), least) for n in np.unique(sizes)}
 
     def describe(batches):
         for batch in batches:

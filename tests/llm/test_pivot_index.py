@@ -30,6 +30,19 @@ def test_links_equal_all_pairs(spark, monkeypatch, block):
     assert np.mean([got[int(i)][1] == g for i, g in zip(ids, group)]) > 0.97
 
 
+def test_links_inside_a_large_group_of_near_copies(spark):
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(1500, 64))
+    vectors[::3] = vectors[0] + rng.normal(size=(500, 64)) * 0.2  # a third of all: cosines of about 0.96
+    frame = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in pivot_index.near_vectors(frame).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = np.count_nonzero(unit @ unit.T >= 0.93) - len(vectors)
+    assert links > 240_000
+    assert 0.9 * links <= sum(n for n, _ in got.values()) <= links
+    assert all(got[i][1] == 0 for i in range(0, 1500, 3))
+
+
 def test_odd_vectors_are_linked_with_nothing(spark):
     a = [1.0, 2.0, 3.0]
     rows = [(1, a, 1), (2, a, 1), (2, a, 1), (3, a, None), (4, None, 1), (5, [0.0] * 3, 1), (6, [1.0, None, 3.0], 1), (7, [1.0, float("nan"), 3.0], 1)]
