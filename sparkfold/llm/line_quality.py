@@ -2,9 +2,11 @@
 
 A line is known by the hash of its lower-case words. A host's documents that hold it
 are counted, each once; above the limit the line is boilerplate, and goes from all of
-them but the one with the smallest id, so no text is lost altogether. A document that
-loses more than half its words this way is rejected, and so is one that is too short
-or repeats itself too much.
+them but one. A document that is too short or repeats itself too much is rejected, and
+so is one that loses more than half its words with such lines. The document that keeps
+a line is the one with the smallest id among those neither too short nor too repetitive,
+so a text that many share stays once. A line still goes altogether if the document that
+keeps it loses more than half its words with other lines.
 
 A null host counts as an empty one. A null or empty text has no words and is rejected.
 """
@@ -96,12 +98,12 @@ def judged(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
     own = keyed(docs, id_column, text_column).select("key", F.coalesce(F.col("rest")[host_column].cast("string"), F.lit("")).alias("host"), F.crc32("text").alias("text_crc"), "text")
     measured = cut_lineage(own.mapInArrow(measure, f"key long, host string, text_crc long, {MEASURES}, {LINES}"))
     hosts = measured.groupBy("host").agg(F.count("*").alias("documents"))
-    held = measured.select("host", "key", "text_crc", F.explode(F.array_distinct("lines")).alias("line"))
-    often = held.groupBy("host", "line").agg(F.count("*").alias("holders"), F.min("key").alias("first")).where(F.col("holders") > MOST_DOCUMENTS)
+    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
+    held = measured.select("host", "key", "text_crc", failed.alias("base_failed"), F.explode(F.array_distinct("lines")).alias("line"))
+    often = held.groupBy("host", "line").agg(F.count("*").alias("holders"), F.min(F.when(~F.col("base_failed"), F.col("key"))).alias("first")).where(F.col("holders") > MOST_DOCUMENTS)
     often = cut_lineage(often.join(hosts, "host").where(F.col("holders") > F.col("documents") * MOST_SHARE).select("host", "line", "first"))
     gone = held.join(often, ["host", "line"]).where("key != first").groupBy("key", "text_crc").agg(F.collect_set("line").alias("removed"))
     lost = F.aggregate(F.zip_with("lines", "line_words", lambda line, n: F.when(F.array_contains("removed", line), n).otherwise(0)), F.lit(0), lambda total, n: total + n)
-    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     return (
         measured.withColumn("text_crc", F.coalesce("text_crc", F.lit(-1)))
         .join(gone.withColumn("text_crc", F.coalesce("text_crc", F.lit(-1))), ["key", "text_crc"], "left")

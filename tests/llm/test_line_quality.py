@@ -48,6 +48,13 @@ def test_lines_shared_on_a_host_go_from_all_but_the_first(spark):
     assert [k for k in out if 200 <= k < 300] == [200]
 
 
+def test_a_rejected_document_keeps_no_line_for_the_others(spark):
+    article = "\n".join(" ".join(f"word{line}x{k}" for k in range(12)) for line in range(3))
+    rows = [(0, f"{article}\n{article}", "a")] + [(i, article, "a") for i in range(1, 15)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert [tuple(r) for r in line_quality.clean_documents(frame).collect()] == [rows[1]]
+
+
 def test_empty_table(spark):
     frame = spark.createDataFrame([], "doc_id long, text string, source string")
     assert line_quality.judged(frame).count() == 0 and line_quality.clean_documents(frame).columns == frame.columns
