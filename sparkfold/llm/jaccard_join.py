@@ -354,10 +354,12 @@ def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents whose id is the smallest of their group; of repeated rows with that id, one.
+    """The document with the smallest id of each group; of rows that repeat both its id and its text, one.
 
+    Different texts are documents of their own, also if they share an id or have none.
     Documents without words stay. Columns stay as they are.
     """
-    groups = similar_groups(docs, id_column, text_column).where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
-    own = keyed(docs, id_column, text_column)
-    return restored(own.join(groups, "key", "left_semi").dropDuplicates(["key"]), docs.columns, text_column)
+    own = keyed(docs, id_column, text_column).withColumn("doc", F.xxhash64("key", "text"))
+    groups = similar_groups(own.select("doc", "text"), "doc", "text").select(F.col("doc_id").alias("doc"), "component_id")
+    first = groups.join(own.select("doc", "key").distinct(), "doc").groupBy("component_id").agg(F.min(F.struct("key", "doc"))["doc"].alias("doc"))
+    return restored(own.join(first, "doc", "left_semi").dropDuplicates(["doc"]), docs.columns, text_column)

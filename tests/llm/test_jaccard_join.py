@@ -71,5 +71,13 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(map(tuple, jaccard_join.keep_one_of_each_group(frame).collect()), key=str) == sorted([rows[1], rows[2], rows[3], rows[5]], key=str)
 
 
+def test_different_texts_without_an_id_or_with_a_shared_one_stay(spark):
+    text = lambda name: " ".join(f"{name}{k}" for k in range(30))
+    rows = [(None, text("a")), (None, text("b")), (7, text("c")), (7, text("d")), (3, text("d")), (9, text("c"))]
+    frame = spark.createDataFrame(rows + rows[:3], "doc_id long, text string")
+    kept = sorted(map(tuple, jaccard_join.keep_one_of_each_group(frame).collect()), key=str)
+    assert kept == sorted([rows[0], rows[1], rows[2], rows[4]], key=str)
+
+
 def test_empty_table(spark):
     assert jaccard_join.similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
