@@ -174,7 +174,8 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     nodes = openings.groupBy(*OPENING).agg(F.min(F.struct("conv_id", "length")).alias("first"), F.count(F.lit(1)).alias("n_convs"), F.max("words").alias("words"))
     nodes = cut_lineage(nodes.select(*OPENING, F.col("first.conv_id").alias("owner"), F.col("first.length").alias("length"), "n_convs", "words"))
 
-    limit = max(SHARD_CONVERSATIONS, openings.count() // MOST_UPPER_NODES)
+    rows = openings.count()
+    limit = max(SHARD_CONVERSATIONS, rows // MOST_UPPER_NODES)
     light = F.col("n_convs") <= limit
     upper = nodes.where(~light).select(*OPENING, "owner", "n_convs")  # at most openings / limit rows
     paths = cut_lineage(named_paths(openings, nodes, light, upper))
@@ -195,7 +196,8 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     columns = pieces.columns
     inside = pieces.where("light").withColumn("root", F.when(~F.coalesce("parent_light", F.lit(False)), F.col("parent")))
     inside = inside.withColumn("parent", F.when(F.col("parent_light"), F.col("parent")))
-    inside = cut_lineage(inside.groupBy("shard").applyInArrow(pass_up, inside.schema))
+    task = F.pmod(F.xxhash64("shard"), F.lit(rows // limit + 1))  # small shards share a task's queue
+    inside = cut_lineage(inside.groupBy(task).applyInArrow(pass_up, inside.schema))
     roots = inside.where("root is not null").groupBy(F.col("root").alias("conv_id")).agg(F.sum("leaves").alias("_leaves"), F.sum("saved").alias("_saved"))
     above = pieces.where("not light").join(roots, "conv_id", "left")
     above = above.select(*[(F.col(c) + F.coalesce(f"_{c}", F.lit(0))).alias(c) if c in ("leaves", "saved") else F.col(c) for c in columns])
