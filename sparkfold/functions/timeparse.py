@@ -51,6 +51,14 @@ def stamp_ts(text) -> Column:
     return F.when(F.coalesce(t.rlike(STAMP_0_23), F.lit(False)), F.try_to_timestamp(t, F.lit(TIME_FORMAT)))
 
 
+def stamp_ts_0_24(text) -> Column:
+    """UTC timestamp of a stamp with hour 00 to 24, where hour 24 is the first hour of the next day; null for junk."""
+    t = _col(text)
+    day = F.try_to_timestamp(F.substring(t, 1, 10), F.lit("yyyy-MM-dd")).cast("long")
+    hours, minutes, seconds = (F.substring(t, at, 2).try_cast("int") for at in (12, 15, 18))
+    return F.when(is_stamp_0_24(t), F.timestamp_seconds(day + hours * 3600 + minutes * 60 + seconds))
+
+
 def clock_label(ts) -> Column:
     """``h:mm a.m.`` or ``h:mm p.m.`` with h from 1 to 12."""
     t = _col(ts)
