@@ -261,14 +261,41 @@ def forward_subsets(m: mo.Moments, y: str) -> dict[int, tuple[str, float]]:
     return out
 
 
-def subset_selection(spark: SparkSession, folder: str) -> DataFrame:
-    """Best predictor subsets of each size by exhaustive and forward search, with R squared, RSS, adjusted R squared, Cp, BIC."""
-    m = mo.moments(read_clean(spark, folder), CANDIDATES + ["mpg"])
+def backward_subsets(m: mo.Moments, y: str) -> dict[int, tuple[str, float]]:
+    """From all predictors down, always without the one whose removal raises the RSS least."""
+    chosen = list(CANDIDATES)
+    out = {len(chosen): (_subset_key(chosen), mo.ols(m, chosen, y).rss)}
+    while len(chosen) > 1:
+        options = [[c for c in chosen if c != gone] for gone in chosen]
+        rss, key, chosen = min((mo.ols(m, rest, y).rss, _subset_key(rest), rest) for rest in options)
+        out[len(chosen)] = (key, rss)
+    return out
+
+
+def exchanged_subsets(m: mo.Moments, y: str) -> dict[int, tuple[str, float]]:
+    """From one predictor up: add the best one, then exchange chosen for left-out ones as long as the RSS falls."""
+    chosen: list[str] = []
+    out = {}
+    while len(chosen) < len(CANDIDATES):
+        added = [chosen + [c] for c in CANDIDATES if c not in chosen]
+        rss, key, chosen = min((mo.ols(m, names, y).rss, _subset_key(names), names) for names in added)
+        while len(chosen) < len(CANDIDATES):
+            exchanges = [[c for c in chosen if c != gone] + [new] for gone in chosen for new in CANDIDATES if new not in chosen]
+            better = min((mo.ols(m, names, y).rss, _subset_key(names), names) for names in exchanges)
+            if better[0] >= rss:
+                break
+            rss, key, chosen = better
+        out[len(chosen)] = (key, rss)
+    return out
+
+
+def _subset_measures(spark: SparkSession, m: mo.Moments, searches: dict[str, dict[int, tuple[str, float]]]) -> DataFrame:
+    """The fit measures of every subset that each search found."""
     n = m.n
     tss = m.sub(["mpg"]).scatter[0, 0]
     sigma2 = mo.ols(m, CANDIDATES, "mpg").rss / (n - len(CANDIDATES) - 1)
     rows = []
-    for method, found in (("exhaustive", best_subsets(m, "mpg")), ("forward", forward_subsets(m, "mpg"))):
+    for method, found in searches.items():
         for k, (names, rss) in found.items():
             rows.append(
                 (
@@ -282,6 +309,18 @@ def subset_selection(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def subset_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """Best predictor subsets of each size by exhaustive and forward search, with R squared, RSS, adjusted R squared, Cp, BIC."""
+    m = mo.moments(read_clean(spark, folder), CANDIDATES + ["mpg"])
+    return _subset_measures(spark, m, {"exhaustive": best_subsets(m, "mpg"), "forward": forward_subsets(m, "mpg")})
+
+
+def stepwise_subsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Predictor subsets of each size by backward elimination and by sequential replacement, from one pass over the rows."""
+    m = mo.moments(read_clean(spark, folder), CANDIDATES + ["mpg"])
+    return _subset_measures(spark, m, {"backward": backward_subsets(m, "mpg"), "replacement": exchanged_subsets(m, "mpg")})
+
+
 def subset_selection_cv(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-validated training and test error of the best subset of each size, and how often each predictor is chosen."""
     folds = _fold_moments(read_clean(spark, folder), CANDIDATES + ["mpg"])

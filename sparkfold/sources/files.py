@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = True, mode: str = "overwrite") -> None:
@@ -41,6 +41,27 @@ def read_delimited(
     return reader.option("header", str(header).lower()).csv(path)
 
 
+def read_headerless(spark: SparkSession, path: str, schema: StructType, na: str = "?", sep: str = ",", opening_line: bool = False) -> DataFrame:
+    """Read files of bare records, whose fields may hold separators, quotes and line breaks.
+
+    ``opening_line`` says that the delivery opens with a line that is no record: the first
+    line of its first file by name is skipped. Text is stripped of white space around it,
+    and a field that is only ``na`` is null.
+    """
+    reader = spark.read.schema(schema).option("sep", sep).option("escape", '"').option("multiLine", "true").option("nullValue", na)
+    reader = reader.option("ignoreLeadingWhiteSpace", "true").option("ignoreTrailingWhiteSpace", "true")
+    if opening_line:
+        first, *others = sorted(spark.read.text(path).inputFiles())
+        # A header is whatever stands in the first line; with a declared schema its content plays no part.
+        records = reader.option("header", "true").option("enforceSchema", "true").csv(first)
+        if others:
+            records = records.unionByName(reader.option("header", "false").csv(others))
+    else:
+        records = reader.option("header", "false").csv(path)
+    stripped = {f.name: F.regexp_replace(F.col(f.name), r"^\s+|\s+$", "") for f in schema if isinstance(f.dataType, StringType)}
+    return records.select(*[F.nullif(stripped[f.name], F.lit(na)).alias(f.name) if f.name in stripped else F.col(f.name) for f in schema])
+
+
 def text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the text files under ``path`` (split on newline only, so carriage returns stay in the line)."""
     return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
