@@ -35,8 +35,8 @@ from sparkfold.tables import read_table
 SIZES = [3, 4, 2, 5, 6, 7, 8, 1, *range(9, 65)]
 LONGEST_WORD = 64
 #: Words that an encoder remembers, about 40 bytes each.
-MOST_WORDS = 1_500_000
-TEXT_BYTES = 2 << 20
+MOST_WORDS = 750_000
+TEXT_BYTES = 1 << 20
 NEVER = np.int64(1 << 40)
 BLANK = "▁"
 
@@ -285,9 +285,29 @@ def decoded(docs: DataFrame, model_file: str, ids_column: str = "piece_ids", int
     return out.select(*[F.col("row")[c].alias(c) for c in docs.columns], F.col("text").alias(into))
 
 
+def round_trips(docs: DataFrame, model_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``doc_id``, ``n_pieces``, ``piece_ids``, and whether they decode to the text again, in one pass.
+
+    One Python worker a task holds the tables for both directions. A null text has null
+    ids, which stand for it; rows that share an id are rows of their own.
+    """
+
+    def encode_and_decode(batches):
+        for rows, data, offsets in text_chunks(batches, "text", TEXT_BYTES):
+            encoder = encoder_of(model_file)
+            ids, bounds = encoder.encode(data, offsets)
+            empty = rows.column("text").is_null()
+            lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids), mask=empty)
+            found = pa.array(decode_ids(encoder.pieces, ids, bounds), pa.string())
+            same = pc.equal(found, pc.fill_null(rows.column("text"), "").cast(pa.string()))
+            count = pc.if_else(empty, -1, pa.array(np.diff(bounds).astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), count.cast(pa.int32()), lists, same], ["doc_id", "n_pieces", "piece_ids", "round_trip"])
+
+    own = docs.select(column(id_column).cast("long").alias("doc_id"), column(text_column).alias("text"))
+    out = own.mapInArrow(encode_and_decode, "doc_id long, n_pieces int, piece_ids array<int>, round_trip boolean")
+    return out.withColumn("n_pieces", F.nullif("n_pieces", F.lit(-1)))
+
+
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every document, and whether decoding them gives its text again; uses the files of ``TOKENIZER_DIR``."""
-    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    found = decoded(encoded(docs, model), model)
-    return found.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"))
+    return round_trips(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))

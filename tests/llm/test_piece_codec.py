@@ -24,8 +24,19 @@ def test_ids_equal_the_library_and_round_trip(spark):
     for i, text in enumerate(texts):
         assert rows[i].piece_ids == (None if text is None else model.encode(text)), text
         assert rows[i].decoded == text
+    report = {r.doc_id: r for r in piece_codec.round_trips(frame, path, id_column="ids").collect()}
+    for i, text in enumerate(texts):
+        assert report[i].round_trip and report[i].piece_ids == rows[i].piece_ids
+        assert report[i].n_pieces == (None if text is None else len(rows[i].piece_ids))
 
 
 def test_empty_table(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     assert piece_codec.encoded(spark.createDataFrame([], "text string"), path).count() == 0
+
+
+def test_repeated_rows_and_clashing_names(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    frame = spark.createDataFrame([(None, "a b", "x")] * 3, "doc_id long, text string, piece_ids string")
+    found = piece_codec.round_trips(frame, path).collect()
+    assert len(found) == 3 and all(r.round_trip and r.doc_id is None for r in found)
