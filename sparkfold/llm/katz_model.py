@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from sparkfold.llm import buckets
 from sparkfold.llm.rows import keyed
-from sparkfold.llm.texts import Words, mix, owners, text_chunks
+from sparkfold.llm.texts import CHUNK_BYTES, Words, mix, owners, text_chunks
 from sparkfold.session import fresh_folder
 from sparkfold.tables import read_table
 
@@ -39,7 +39,11 @@ from sparkfold.tables import read_table
 FOLDS, HELD_OUT = 7, 2
 #: Pairs seen up to so many times are discounted.
 DISCOUNTED = 5
-BYTES_PER_TABLE = 12 << 20
+BYTES_PER_TABLE = 6 << 20
+
+#: Text and tokens that a task works on at once, small because each takes many times its size.
+TEXT_BYTES = CHUNK_BYTES // 2
+TOKENS = buckets.FLUSH_RECORDS // 2
 
 START, END = (int(x) & ~0xFFFF for x in mix(np.array([2**63, 2**63 + 1], np.uint64)))
 _HISTORY = np.uint64(0xFFFFFFFFFFFF0000)  # 48 bits tell words apart and cost two bytes less a token
@@ -54,7 +58,7 @@ STORED = list(dict.fromkeys([*DOCUMENT, *FOLLOWERS]))
 
 
 def _tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[buckets.Columns]:
-    for rows, data, offsets in text_chunks(batches):
+    for rows, data, offsets in text_chunks(batches, max_bytes=TEXT_BYTES):
         words = Words(data, offsets, lower=True)
         keys = rows.column("key").to_numpy()
         held = np.array([zlib.crc32(str(k).encode()) % FOLDS == HELD_OUT for k in keys.tolist()], np.uint8)
@@ -180,7 +184,7 @@ def katz_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     frequent, frequent_counts = _frequent(texts, total, tables)
 
     def send(batches):
-        for part in buckets.collected(_tokens(batches), buckets.FLUSH_RECORDS):
+        for part in buckets.collected(_tokens(batches), TOKENS):
             order = np.argsort(part["word"], kind="stable")  # equal words side by side compress
             part = {c: v[order] for c, v in part.items()}
             spread = np.where(np.isin(part["word"], frequent), part["history"] >> np.uint64(20), np.uint64(0))
