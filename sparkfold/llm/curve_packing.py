@@ -1,7 +1,8 @@
 """Token sequences packed from neighbouring documents along a Hilbert curve.
 
-Each document's tokens are hashed to directions in a space of three dimensions, whose
-mean places the document; documents of like content lie near each other. A Hilbert
+Each document's tokens are hashed to directions in a space of three dimensions. Their
+mean, seen from the mean of a sample of documents, gives the direction in which the
+document lies, whatever its length; documents of like content lie near each other. A Hilbert
 curve through that space puts them in a row. Ranges of the curve, cut by splitters of
 a sample, are packed side by side: each document goes where the one before it ended,
 cut where a sequence is full. The rest of a range is cut into sequences whose lengths
@@ -13,8 +14,9 @@ packed as documents of their own.
 
 from __future__ import annotations
 
-import base64
+import json
 import os
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import cache
@@ -23,10 +25,12 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Tokenizer
 
 from sparkfold.llm import buckets
 from sparkfold.llm.rows import keyed
 from sparkfold.llm.texts import mix
+from sparkfold.llm.token_machine import byte_symbols
 from sparkfold.tables import read_table
 
 SEQUENCE = 1024
@@ -40,12 +44,37 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
+#: White space in a row that the fast encoder's pattern can't take.
+LONG_SPACE = 1 << 16
+
+
+class ByteTokenizer:
+    """The ids of a byte-level tokenizer file, found by a faster encoder of the same vocabulary.
+
+    Special tokens in a text get their own ids, as in the tokenizer's library. Texts with
+    very long runs of white space are left to that library.
+    """
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        symbols = byte_symbols()
+        ranks = {bytes(map(symbols.__getitem__, token)): number for token, number in spec["model"]["vocab"].items()}
+        special = {token["content"]: token["id"] for token in spec["added_tokens"]}
+        self._fast = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self._library = Tokenizer.from_file(path)
+        self._long_space = re.compile(r"\s{%d}" % LONG_SPACE)
+        self.size = self._fast.n_vocab
+
+    def ids(self, text: str) -> list[int]:
+        if len(text) >= LONG_SPACE and self._long_space.search(text):
+            return self._library.encode(text, add_special_tokens=False).ids
+        return self._fast.encode(text, allowed_special="all")
+
+
 @cache
-def byte_tokenizer(path: str) -> tiktoken.Encoding:
-    """The tokenizer of a file of base64 tokens and ranks."""
-    with open(path, "rb") as file:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+def byte_tokenizer(path: str) -> ByteTokenizer:
+    return ByteTokenizer(path)
 
 
 def hilbert_index(points: np.ndarray, bits: int) -> np.ndarray:
@@ -78,23 +107,33 @@ def _directions(tokens: int) -> np.ndarray:
     return (drawn >> np.uint64(11)).astype(np.float32) / np.float32(2**52) - np.float32(1)
 
 
-def _places(ids: np.ndarray, offsets: np.ndarray, vocabulary: int) -> np.ndarray:
-    """Where each document lies on the curve."""
-    sums = np.stack([np.add.reduceat(_directions(vocabulary)[:, d][ids], offsets[:-1]) for d in range(3)], axis=1)
-    spread = sums / np.sqrt(np.diff(offsets))[:, None]  # near zero, whatever the length
-    cells = np.clip((np.tanh(spread) + 1) * (1 << (CURVE_BITS - 1)), 0, (1 << CURVE_BITS) - 1)
+def _means(ids: np.ndarray, offsets: np.ndarray, vocabulary: int) -> np.ndarray:
+    """The mean direction of each document's tokens."""
+    sums = np.stack([np.add.reduceat(_directions(vocabulary)[:, d][ids], offsets[:-1], dtype=np.float64) for d in range(3)], axis=1)
+    return sums / np.diff(offsets)[:, None]
+
+
+def curve_places(means: np.ndarray, centre: np.ndarray) -> np.ndarray:
+    """Where each document lies on the curve: by the direction of its mean from the centre."""
+    away = means - centre
+    away /= np.maximum(np.linalg.norm(away, axis=1), 1e-12)[:, None]
+    cells = np.clip((away + 1) * (1 << (CURVE_BITS - 1)), 0, (1 << CURVE_BITS) - 1)
     return hilbert_index(cells, CURVE_BITS)
 
 
 def _tokenized(batches: Iterable[pa.RecordBatch], path: str) -> Iterator[tuple[np.ndarray, list[np.ndarray], np.ndarray]]:
-    encoding = byte_tokenizer(path)
-    kind = np.uint16 if encoding.n_vocab <= 1 << 16 else np.uint32
+    tokenizer = byte_tokenizer(path)
+    kind = _id_type(path)
     for batch in batches:
         for at in range(0, batch.num_rows, 256):
             rows = batch.slice(at, 256)
-            ids = [np.array(encoding.encode_ordinary(text or "") + [END_TOKEN], kind) for text in rows.column("text").to_pylist()]
+            ids = [np.array(tokenizer.ids(text or "") + [END_TOKEN], kind) for text in rows.column("text").to_pylist()]
             offsets = np.append(0, np.cumsum([len(x) for x in ids]))
-            yield rows.column("key").to_numpy(), ids, _places(np.concatenate(ids), offsets, encoding.n_vocab + 1)
+            yield rows.column("key").to_numpy(), ids, _means(np.concatenate(ids), offsets, tokenizer.size)
+
+
+def _id_type(path: str) -> type:
+    return np.uint16 if byte_tokenizer(path).size <= 1 << 16 else np.uint32
 
 
 def _cut(pieces: list[tuple[int, int, int, np.ndarray]], lengths: Iterable[int], sequence: int) -> Iterator[tuple]:
@@ -154,7 +193,7 @@ def _pack(batches: Iterable[pa.RecordBatch], kind: type, length: int) -> Iterato
     yield batch(laid(True))
 
 
-def packed_pieces(docs: DataFrame, ranks_file: str, length: int = SEQUENCE, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def packed_pieces(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Pieces of documents in sequences of up to ``length`` tokens, one row each.
 
     ``start`` counts the document's tokens before the piece, ``offset`` those of the
@@ -164,28 +203,31 @@ def packed_pieces(docs: DataFrame, ranks_file: str, length: int = SEQUENCE, id_c
     total = buckets.text_bytes(texts)
     ranges = buckets.bucket_count(total, BYTES_PER_RANGE)
 
-    def places(batches):
-        for _, _, place in _tokenized(batches, ranks_file):
-            yield pa.RecordBatch.from_pydict({"place": place})
+    def means(batches):
+        for _, _, mean in _tokenized(batches, tokenizer_file):
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, mean.T)), ["x", "y", "z"])
 
-    splitters = np.zeros(0, np.int64)
-    if ranges > 1:
-        sampled = texts.sample(min(1.0, buckets.SAMPLE_BYTES / 4 / total), seed=7).mapInArrow(places, "place long").toArrow()
-        values = np.sort(sampled.column("place").to_numpy())
-        splitters = values[(np.arange(1, ranges) * len(values)) // ranges] if len(values) else splitters
+    # The sample only places the centre and the splitters; every document is packed.
+    share = min(1.0, buckets.SAMPLE_BYTES / 4 / max(total, 1))
+    sampled = texts.sample(share, seed=7).mapInArrow(means, "x double, y double, z double").toArrow()
+    sampled = np.stack([c.to_numpy() for c in sampled.columns], axis=1)
+    centre = sampled.mean(axis=0) if len(sampled) else np.zeros(3)
+    values = np.sort(curve_places(sampled, centre))
+    splitters = values[(np.arange(1, ranges) * len(values)) // ranges] if len(values) else np.zeros(0, np.int64)
 
     def tokens(batches):
-        for key, ids, place in _tokenized(batches, ranks_file):
+        for key, ids, mean in _tokenized(batches, tokenizer_file):
+            place = curve_places(mean, centre)
             # documents at one place on the curve may lie on either side of a splitter there
             low, high = np.searchsorted(splitters, place, "left"), np.searchsorted(splitters, place, "right")
             bucket = low + (mix(key.view(np.uint64)) >> np.uint64(8)).astype(np.int64) % (high - low + 1)
             yield pa.RecordBatch.from_pydict({"bucket": bucket, "place": place, "key": key, "ids": pa.array([x.tobytes() for x in ids], pa.binary())})
 
-    kind = np.uint16 if byte_tokenizer(ranks_file).n_vocab <= 1 << 16 else np.uint32
+    kind = _id_type(tokenizer_file)
     dealt = texts.mapInArrow(tokens, "bucket long, place long, key long, ids binary").repartition(ranges, "bucket")
     return dealt.sortWithinPartitions("bucket", "place", "key", "ids").mapInArrow(lambda batches: _pack(batches, kind, length), PIECES)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents as pieces of 1,024-token sequences, with the tokenizer files of ``TOKENIZER_DIR``."""
-    return packed_pieces(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    """Documents as pieces of 1,024-token sequences, with the tokenizer file of ``TOKENIZER_DIR``."""
+    return packed_pieces(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))

@@ -27,11 +27,10 @@ def test_pieces_rebuild_every_document(spark, monkeypatch, per_range):
     folder = os.environ["TOKENIZER_DIR"]
     rng = random.Random(1)
     texts = ["".join(rng.choice(["the ", "word", "é", "\n ", "  ", "42", "'s", "<|endoftext|>", "日本", "!?"]) for _ in range(rng.choice([1, 20, 300, 4000]))) for _ in range(60)]
-    docs = list(enumerate(texts + [None, "", "a"]))
+    docs = list(enumerate(texts + [None, "", "a", "\n" * 1_000_000, "x" + " " * 1_000_000 + "y"]))
     frame = spark.createDataFrame(docs, "doc_id long, text string").repartition(3)
-    rows = curve_packing.packed_pieces(frame, os.path.join(folder, "byte_bpe_50k.tiktoken")).collect()
+    rows = curve_packing.packed_pieces(frame, os.path.join(folder, "byte_bpe_50k.json")).collect()
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
         pieces[r.doc_id].append(r)
@@ -54,4 +53,20 @@ def test_pieces_rebuild_every_document(spark, monkeypatch, per_range):
 
 def test_empty_table(spark):
     frame = spark.createDataFrame([], "doc_id long, text string")
-    assert curve_packing.packed_pieces(frame, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).count() == 0
+    assert curve_packing.packed_pieces(frame, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).count() == 0
+
+
+def test_repeated_rows_and_clashing_names(spark):
+    rows = [(None, "a b", 1, 2, "x")] * 3 + [(1, "c", None, None, None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, key int, place int, ids string")
+    found = curve_packing.packed_pieces(frame, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).collect()
+    assert sum(r.length for r in found) == 3 * 3 + 2
+
+
+def test_long_documents_spread_over_the_curve():
+    rng = np.random.default_rng(3)
+    # Made-up means: all documents share frequent tokens, long ones vary less around them.
+    means = np.array([0.4, -0.2, 0.1]) + np.concatenate([rng.normal(size=(500, 3)) * 0.1, rng.normal(size=(500, 3)) * 0.01])
+    places = curve_packing.curve_places(means, means.mean(axis=0)) / 2 ** (3 * curve_packing.CURVE_BITS)
+    for half in (places[:500], places[500:]):
+        assert np.histogram(half, 8, (0, 1))[0].min() > 20
