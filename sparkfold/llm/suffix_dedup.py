@@ -14,8 +14,9 @@ which is enough to meet every repeated string:
    looked at closer: a document may hold a text twice, and both may repeat an earlier one.
 3. Those few send their actual bytes, and every window among them is compared.
 
-Documents are ordered by id; a null id comes first, rows that share an id count as
-one document, and a null text as an empty one.
+Documents are ordered by id; a null id comes first. Copies under one id count as one
+document, different texts under one id as documents of their own (see ``told_apart``),
+and a null text as an empty one.
 """
 
 from __future__ import annotations
@@ -29,8 +30,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfold.llm import buckets
-from sparkfold.llm.rows import keyed, restored
-from sparkfold.llm.texts import BYTE_SYMBOLS, SpanHashes, owners, text_chunks
+from sparkfold.llm.rows import NULL_KEY, keyed, restored, told_apart
+from sparkfold.llm.texts import BYTE_SYMBOLS, CHUNK_BYTES, SpanHashes, owners, text_chunks
 from sparkfold.llm.windows import anchored_runs
 from sparkfold.session import cut_lineage
 from sparkfold.tables import read_table
@@ -38,7 +39,11 @@ from sparkfold.tables import read_table
 #: Length of the strings that may not repeat, in bytes.
 LENGTH = 50
 GRAM = 20
-BYTES_PER_RANGE = 24 << 20
+BYTES_PER_RANGE = 12 << 20
+
+#: Text and records that a task works on at once, small because each takes many times its size.
+TEXT_BYTES = CHUNK_BYTES // 2
+RECORDS = buckets.FLUSH_RECORDS // 2
 
 RUN = {"gram": np.uint64, "text": np.uint64, "key": np.int64, "first": np.uint32, "count": np.uint8}
 CLOSE = {"gram": np.uint64, "key": np.int64, "first": np.uint32, "count": np.uint8}
@@ -52,7 +57,7 @@ def _leading(data: np.ndarray, anchor: np.ndarray, gram: np.ndarray) -> np.ndarr
 
 
 def _runs(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[buckets.Columns]:
-    for rows, data, offsets in text_chunks(batches):
+    for rows, data, offsets in text_chunks(batches, max_bytes=TEXT_BYTES):
         found = anchored_runs(SpanHashes(BYTE_SYMBOLS[data]), offsets, length, GRAM)
         doc = np.searchsorted(offsets, found["first"], "right") - 1
         yield {
@@ -145,7 +150,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     columns = [*RUN, "span"]
 
     def send(batches):
-        for part in buckets.collected(_runs(batches, length)):
+        for part in buckets.collected(_runs(batches, length), RECORDS):
             part, _, _, repeat = _settle(part)
             sent = {c: v[~repeat] for c, v in part.items()}
             yield buckets.pack(_spread(splitters, sent["gram"], sent["text"]), sent, columns)
@@ -182,7 +187,7 @@ def _compare_windows(texts: DataFrame, ranges: int, splitters: np.ndarray, lengt
     width = 2 * length - GRAM
 
     def runs(batches):
-        for rows, data, offsets in text_chunks(batches):
+        for rows, data, offsets in text_chunks(batches, max_bytes=TEXT_BYTES):
             lists = rows.column("runs")
             runs = -lists.flatten().to_numpy()
             doc = owners(np.asarray(lists.offsets) - lists.offsets[0].as_py())
@@ -215,7 +220,7 @@ def _compare_windows(texts: DataFrame, ranges: int, splitters: np.ndarray, lengt
             }
 
     def send(batches):
-        for part in buckets.collected(runs(batches), buckets.FLUSH_RECORDS // 8):
+        for part in buckets.collected(runs(batches), RECORDS // 4):
             # copies of a single window: the first document's stands for all
             order = np.lexsort((part["key"], part["gram"], part["count"] > 0))
             part = {c: v[order] for c, v in part.items()}
@@ -265,7 +270,7 @@ def _cut(docs: DataFrame, length: int) -> DataFrame:
 
 
 def _texts_and_spans(batches):
-    for rows, data, offsets in text_chunks(batches):
+    for rows, data, offsets in text_chunks(batches, max_bytes=TEXT_BYTES):
         spans = rows.column("spans")
         for i in range(len(rows)):
             yield rows, i, data[offsets[i] : offsets[i + 1]], spans[i].values.to_numpy() if spans[i].is_valid else None
@@ -277,7 +282,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_column: str = "doc_
     A character cut in the middle goes as a whole. All columns and rows stay; a
     null text stays null.
     """
-    own = keyed(docs, id_column, text_column)
+    own = told_apart(keyed(docs, id_column, text_column))
 
     def cut(batches):
         for batch in batches:
@@ -295,7 +300,7 @@ def removal_report(docs: DataFrame, length: int = LENGTH, id_column: str = "doc_
 
     def report(batches):
         for batch in batches:
-            found = [(rows.column("key")[i].as_py(), len(data), *_kept(data, spans)) for rows, i, data, spans in _texts_and_spans([batch])]
+            found = [(rows.column("doc_id")[i].as_py(), len(data), *_kept(data, spans)) for rows, i, data, spans in _texts_and_spans([batch])]
             if found:
                 key, size, kept, runs = zip(*found)
                 yield pa.RecordBatch.from_pydict({
@@ -306,7 +311,8 @@ def removal_report(docs: DataFrame, length: int = LENGTH, id_column: str = "doc_
                     "kept_sha256": [hashlib.sha256(k).hexdigest() for k in kept],
                 })
 
-    cut = _cut(keyed(docs, id_column, text_column).select("key", "text"), length)
+    own = keyed(docs, id_column, text_column).select("key", "text", F.col("key").alias("doc_id"))
+    cut = _cut(told_apart(own).select("key", "text", "doc_id"), length).withColumn("doc_id", F.nullif("doc_id", F.lit(NULL_KEY)))
     return cut.mapInArrow(report, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 

@@ -11,8 +11,8 @@ between their gram and their end, each window of one run a text gets a leaf of i
 own, and nodes exactly ``length`` words deep are counted in a second round.
 
 Leaves that a task finds below the same node travel as one, so a passage in a third
-of all documents costs one record a task. Rows that share an id count as one
-document; a null id is an id of its own, and a null text has no words.
+of all documents costs one record a task. Each row is a document, whether it has an id
+of its own or not, and a null text has no words.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfold.llm import buckets
-from sparkfold.llm.rows import keyed
+from sparkfold.llm.rows import NULL_KEY, keyed, told_apart
 from sparkfold.llm.texts import SpanHashes, Words, owners, text_chunks
 from sparkfold.llm.windows import anchored_runs
 from sparkfold.session import cut_lineage
@@ -194,7 +194,8 @@ def _kept_words(words: Words, data: np.ndarray, offsets: np.ndarray, spans: pa.L
 
 def removal_report(docs: DataFrame, length: int = LENGTH, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row a document: its words, how many go, the text that remains and its SHA-256."""
-    texts = keyed(docs, id_column, text_column).select("key", "text")
+    own = keyed(docs, id_column, text_column).select("key", "text", F.col("key").alias("doc_id"))
+    texts = told_apart(own).select("key", "text", "doc_id")
 
     def report(batches):
         for rows, data, offsets in text_chunks(batches):
@@ -202,14 +203,14 @@ def removal_report(docs: DataFrame, length: int = LENGTH, id_column: str = "doc_
             gone, kept = _kept_words(words, data, offsets, rows.column("spans"))
             removed = np.diff(np.append(0, np.cumsum(gone))[words.offsets])
             yield pa.RecordBatch.from_pydict({
-                "doc_id": rows.column("key"),
+                "doc_id": rows.column("doc_id"),
                 "n_words": np.diff(words.offsets),
                 "n_removed": removed.astype(np.int64),
                 "kept_sha256": [hashlib.sha256(k).hexdigest() for k in kept],
                 "kept_text": pa.array(kept, pa.binary()).cast(pa.string()),
             })
 
-    joined = texts.join(repeated_word_spans(texts, length), "key", "left")
+    joined = texts.join(repeated_word_spans(texts.select("key", "text"), length), "key", "left").withColumn("doc_id", F.nullif("doc_id", F.lit(NULL_KEY)))
     return joined.mapInArrow(report, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string")
 
 

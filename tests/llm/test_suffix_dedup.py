@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from sparkfold.llm import buckets, suffix_dedup
+from sparkfold.llm import rows, suffix_dedup
 
 
 def brute_force(docs, length):
@@ -88,8 +88,8 @@ def test_common_gram_is_dealt_over_ranges(spark, monkeypatch):
 
 def test_cleaned_documents_keep_rows_and_columns(spark):
     text = "a passage that stands in two documents and is longer than fifty bytes"
-    rows = [(1, text, "x", 1), (2, text + " é", None, 2), (None, None, "y", 3), (2, text + " é", None, 2)]
-    frame = spark.createDataFrame(rows, "doc_id long, text string, key string, `a.b` int")
+    docs = [(1, text, "x", 1), (2, text + " é", None, 2), (None, None, "y", 3), (2, text + " é", None, 2)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string, key string, `a.b` int")
     out = suffix_dedup.remove_repeats(frame)
     assert out.columns == frame.columns
     assert sorted(map(tuple, out.collect()), key=str) == sorted([(1, text, "x", 1), (2, " é", None, 2), (2, " é", None, 2), (None, None, "y", 3)], key=str)
@@ -99,3 +99,15 @@ def test_empty_table(spark):
     frame = spark.createDataFrame([], "doc_id long, text string")
     assert suffix_dedup.removal_report(frame).count() == 0
     assert suffix_dedup.remove_repeats(frame).count() == 0
+
+
+def test_different_texts_under_one_id_or_none(spark, monkeypatch):
+    monkeypatch.setattr(rows, "MOST_BROADCAST", 1)  # more shared ids than may be broadcast
+    passage = "a passage that stands in many documents and is longer than fifty bytes"
+    table = [(1, passage), (5, "x"), (5, passage + " and much more text than that"), (5, passage + " and much more text than that"), (7, "y" * 9), (7, ""), (None, "z" + passage), (None, "short"), (None, None)]
+    frame = spark.createDataFrame(table, "doc_id long, text string").repartition(3)
+    report = suffix_dedup.removal_report(frame).collect()
+    assert sorted((r.doc_id or 0, r.n_bytes) for r in report) == sorted((i or 0, len(t or "")) for i, t in table)
+    kept = suffix_dedup.remove_repeats(frame).collect()
+    assert len(kept) == len(table) and sum(passage in (r.text or "") for r in kept) in (1, 2)  # in one text or its copies
+    assert {r.text for r in kept} >= {"x", "y" * 9, "", "short", None}

@@ -53,3 +53,11 @@ def test_report_equals_brute_force(spark, monkeypatch, per_group):
 
 def test_empty_table(spark):
     assert suffix_trees.removal_report(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_different_texts_under_one_id_or_none(spark):
+    passage = " ".join(f"w{i}" for i in range(40))
+    table = [(None, passage), (None, "a b"), (3, "c " + passage + " d"), (3, "e f g"), (3, None), (4, "h")]
+    found = suffix_trees.removal_report(spark.createDataFrame(table, "doc_id long, text string").repartition(2)).collect()
+    left = sorted((r.doc_id or 0, r.n_words, r.n_removed, r.kept_text) for r in found)
+    assert left == [(0, 2, 0, "a b"), (0, 40, 40, ""), (3, 0, 0, ""), (3, 3, 0, "e f g"), (3, 42, 40, "c d"), (4, 1, 0, "h")]
