@@ -39,11 +39,10 @@ from sparkfold.tables import read_table
 #: Length of the strings that may not repeat, in bytes.
 LENGTH = 50
 GRAM = 20
-BYTES_PER_RANGE = 12 << 20
+BYTES_PER_RANGE = 16 << 20
 
-#: Text and records that a task works on at once, small because each takes many times its size.
+#: Text that a task works on at once, small because it takes many times its size.
 TEXT_BYTES = CHUNK_BYTES // 2
-RECORDS = buckets.FLUSH_RECORDS // 2
 
 RUN = {"gram": np.uint64, "text": np.uint64, "key": np.int64, "first": np.uint32, "count": np.uint8}
 CLOSE = {"gram": np.uint64, "key": np.int64, "first": np.uint32, "count": np.uint8}
@@ -150,7 +149,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     columns = [*RUN, "span"]
 
     def send(batches):
-        for part in buckets.collected(_runs(batches, length), RECORDS):
+        for part in buckets.collected(_runs(batches, length)):
             part, _, _, repeat = _settle(part)
             sent = {c: v[~repeat] for c, v in part.items()}
             yield buckets.pack(_spread(splitters, sent["gram"], sent["text"]), sent, columns)
@@ -220,7 +219,7 @@ def _compare_windows(texts: DataFrame, ranges: int, splitters: np.ndarray, lengt
             }
 
     def send(batches):
-        for part in buckets.collected(runs(batches), RECORDS // 4):
+        for part in buckets.collected(runs(batches), buckets.FLUSH_RECORDS // 8):
             # copies of a single window: the first document's stands for all
             order = np.lexsort((part["key"], part["gram"], part["count"] > 0))
             part = {c: v[order] for c, v in part.items()}

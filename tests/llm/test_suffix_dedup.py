@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from sparkfold.llm import rows, suffix_dedup
+from sparkfold.llm import buckets, rows, suffix_dedup
 
 
 def brute_force(docs, length):
