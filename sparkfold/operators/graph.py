@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkfold.session import cut_lineage
+
 NODE_KEY = ["label", "node_id"]
 EDGE_KEY = ["label", "src", "dst"]
 GRAPH_COLUMNS = ["kind", "label", "node_id", "name", "src", "dst", "role"]
@@ -62,3 +64,26 @@ def co_neighbours(edges: DataFrame, start: DataFrame, label: str) -> DataFrame:
     targets = e.join(start, "src", "left_semi").select("dst")
     shared = e.join(targets, "dst", "left_semi").join(start, "src", "left_anti")
     return shared.groupBy("src").agg(F.count(F.lit(1)).alias("shared"))
+
+
+def steps_from(pairs: DataFrame, start: DataFrame) -> DataFrame:
+    """Fewest steps from ``start`` to every ``src`` that shares a ``dst`` with the one before it (``src, steps``).
+
+    ``pairs`` is distinct (src, dst), ``start`` has ``src``. Each round visits only what
+    the last one reached first: new sources, their new destinations, the new sources there.
+    Sources that no chain reaches are left out.
+    """
+    reached = cut_lineage(start.select("src", F.lit(0).alias("steps")))
+    frontier, known, steps = reached.select("src"), None, 0
+    while True:
+        steps += 1
+        places = pairs.join(frontier, "src", "left_semi").select("dst").distinct()
+        if known is not None:
+            places = places.join(known, "dst", "left_anti")
+        places = cut_lineage(places)
+        known = places if known is None else known.unionByName(places)
+        new = pairs.join(places, "dst", "left_semi").select("src").distinct().join(reached, "src", "left_anti")
+        frontier = cut_lineage(new)
+        if frontier.isEmpty():
+            return reached
+        reached = reached.unionByName(frontier.select("src", F.lit(steps).alias("steps")))

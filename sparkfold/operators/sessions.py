@@ -17,9 +17,10 @@ _SLICE_SHIFT = 33  # monotonically_increasing_id keeps the partition number abov
 
 
 def with_session_start(events: DataFrame, user: str, time: str, gap_seconds: int, ties: list[str] | None = None) -> DataFrame:
-    """Add ``session_start``: the time of the first event of the run that an event belongs to.
+    """Add ``session_start``, the time of the first event of the run that an event belongs to, and ``previous``.
 
-    An event belongs to the run of the event before it if it comes at most
+    ``previous`` holds time and ``ties`` of the event before it in the same run, null for
+    the first. An event belongs to the run of the event before it if it comes at most
     ``gap_seconds`` later. ``user`` and ``time`` must not be null. ``ties`` are
     further columns to deal and order events of one second by.
     """
@@ -32,13 +33,14 @@ def with_session_start(events: DataFrame, user: str, time: str, gap_seconds: int
     run = ["_slice", user]
     inner = Window.partitionBy(*run).orderBy(*keys)
     across = Window.partitionBy(user).orderBy("_slice")
-    edges = placed.groupBy(*run).agg(F.max(time).alias("_last")).select(*run, F.lag("_last").over(across).alias("_carried"))
-    events = placed.join(edges, run).withColumn("_previous", F.coalesce(F.lag(time).over(inner), F.col("_carried")))
-    apart = F.col("_previous").isNull() | (F.unix_micros(time) - F.unix_micros("_previous") > gap_seconds * 1_000_000)
-    events = events.withColumn("_start", F.when(apart, F.col(time)))
+    event = F.struct(*keys[1:])
+    edges = placed.groupBy(*run).agg(F.max(event).alias("_last")).select(*run, F.lag("_last").over(across).alias("_carried"))
+    events = placed.join(edges, run).withColumn("previous", F.coalesce(F.lag(event).over(inner), F.col("_carried")))
+    apart = F.col("previous").isNull() | (F.unix_micros(time) - F.unix_micros(F.col("previous")[time]) > gap_seconds * 1_000_000)
+    events = events.withColumn("_start", F.when(apart, F.col(time))).withColumn("previous", F.when(~apart, F.col("previous")))
 
     starts = events.groupBy(*run).agg(F.max("_start").alias("_open"))
     starts = starts.select(*run, F.max("_open").over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("_open"))
     so_far = inner.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     started = events.join(starts, run).withColumn("session_start", F.coalesce(F.max("_start").over(so_far), F.col("_open")))
-    return started.drop("_slice", "_carried", "_previous", "_start", "_open")
+    return started.drop("_slice", "_carried", "_start", "_open")

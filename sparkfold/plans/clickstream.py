@@ -53,12 +53,15 @@ UNION ALL SELECT 'hourly_clicks', hour, url, user_id, COUNT(*) FROM ev GROUP BY
 """
 
 
+def write_daily_report(events: DataFrame, path: str) -> None:
+    """Write distinct URLs and visitors per day to the report table at ``path``, in place of an earlier report."""
+    ck.daily_unique_counts(events).coalesce(1).write.mode("overwrite").parquet(path)
+
+
 def daily_traffic_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct URLs and visitors per day, written to a report table replaced on each run, then read back."""
-    report = ck.daily_unique_counts(read_table(spark, folder, "web_events"))
+    """Distinct URLs and visitors per day, written to a report table and read back."""
     path = fresh_folder(spark, "daily-traffic")
-    for _ in range(2):  # a second run must replace, not add to, the first
-        report.coalesce(1).write.mode("overwrite").parquet(path)
+    write_daily_report(read_table(spark, folder, "web_events"), path)
     return spark.read.parquet(path).select("day", "n_urls", "n_visitors")
 
 

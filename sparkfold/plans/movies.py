@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sparkfold.operators import graph as gr
 from sparkfold.operators import relational as rel
-from sparkfold.session import fresh_folder
+from sparkfold.session import cut_lineage, fresh_folder
 from sparkfold.tables import read_table
 
 UNKNOWN_ACTOR = "not_applicable"
@@ -303,13 +303,16 @@ def merge_graph(spark: SparkSession, folder: str) -> DataFrame:
 MERGE_GRAPH_SQL = MOVIE_GRAPH_SQL
 
 
+def most_cast(pairs: DataFrame) -> DataFrame:
+    """The actor in the most movies, ties to the smaller id."""
+    return rel.top_k(pairs.groupBy("src").agg(F.count(F.lit(1)).alias("n")), [F.col("n").desc(), F.col("src").asc()], 1).select("src")
+
+
 def co_actors(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct actors sharing at least one movie with the actor cast in the most movies."""
     cast = _cast(spark, folder)
     pairs = cast.select(F.col("actor_id").alias("src"), F.col("movie_id").alias("dst")).distinct()
-    start = rel.top_k(
-        pairs.groupBy("src").agg(F.count(F.lit(1)).alias("n")), [F.col("n").desc(), F.col("src").asc()], 1
-    ).select("src")
+    start = most_cast(pairs)
     shared = gr.co_neighbours(pairs.withColumn("label", F.lit("ACTS_IN")), start, "ACTS_IN")
     return shared.select(F.col("src").alias("actor_id"), F.col("shared").cast("long").alias("shared"))
 
@@ -323,6 +326,22 @@ WHERE movie_id IN (SELECT movie_id FROM m) AND actor_id NOT IN (SELECT actor_id
 """
 
 
+def actor_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Fewest shared-movie steps from the actor in the most movies to every other actor, null where there is no way."""
+    pairs = cut_lineage(_cast(spark, folder).select(F.col("actor_id").alias("src"), F.col("movie_id").alias("dst")).distinct())
+    reached = gr.steps_from(pairs, most_cast(pairs))
+    return pairs.select("src").distinct().join(reached, "src", "left").select(F.col("src").alias("actor_id"), F.col("steps").alias("distance"))
+
+
+ACTOR_DISTANCE_SQL = f"""
+WITH RECURSIVE p AS (SELECT DISTINCT actor_id, movie_id FROM movie_cast WHERE actor_id <> '{UNKNOWN_ACTOR}'),
+s AS (SELECT actor_id FROM p GROUP BY actor_id ORDER BY COUNT(*) DESC, actor_id LIMIT 1),
+e AS (SELECT DISTINCT a.actor_id AS a, b.actor_id AS b FROM p a JOIN p b USING (movie_id)),
+r AS (SELECT actor_id, 0 AS d FROM s UNION SELECT e.b, r.d + 1 FROM r JOIN e ON e.a = r.actor_id WHERE r.d < 12)
+SELECT p.actor_id, CAST(MIN(r.d) AS INTEGER) AS distance FROM (SELECT DISTINCT actor_id FROM p) p LEFT JOIN r USING (actor_id) GROUP BY 1
+"""
+
+
 def _rating_counts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "movie_ratings").groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("n_ratings"),

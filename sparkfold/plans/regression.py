@@ -22,6 +22,8 @@ from sparkfold.functions.draws import poisson1, uniform
 from sparkfold.operators import moments as mo
 from sparkfold.operators import neighbours as nb
 from sparkfold.plans.vehicles import _CLEAN_SQL, knn_space, read_clean
+from sparkfold.session import fresh_folder
+from sparkfold.sources.files import write_delimited
 from sparkfold.tables import small_frame
 
 HOLDOUT_MOD = 4
@@ -508,3 +510,33 @@ SELECT COUNT(*) AS n, AVG((mpg - p) ** 2) AS mse, sqrt(AVG((mpg - p) ** 2)) AS r
   1 - SUM((mpg - p) ** 2) / (var_pop(mpg) * COUNT(*)) AS r2
 FROM t
 """
+
+
+def fit_through_origin(clean: DataFrame, root: str) -> DataFrame:
+    """Predict horsepower of test vehicles as a multiple of displacement, the multiple fitted on training vehicles.
+
+    Exports the predictions below ``root``/predictions as delimited text with a header
+    and writes their errors to ``root``/errors.
+    """
+    train = clean.where(~_is_test())
+    slope = train.agg((F.sum(F.col("displacement") * F.col("horsepower")) / F.sum(F.col("displacement") ** 2))).first()[0]
+    predicted = (F.lit(slope).cast("double") * F.col("displacement")).alias("predicted")
+    found = clean.where(_is_test()).select("id", "displacement", F.col("horsepower").alias("actual"), predicted)
+    write_delimited(found.drop("id"), f"{root}/predictions")
+    miss = F.col("predicted") - F.col("actual")
+    log_miss = F.log1p("predicted") - F.log1p("actual")
+    errors = found.agg(F.avg(miss**2).alias("mse"), F.avg(F.abs(miss)).alias("mae"), F.sqrt(F.avg(log_miss**2)).alias("rmsle"))
+    errors.write.mode("overwrite").parquet(f"{root}/errors")
+    return found
+
+
+def regression_through_origin(spark: SparkSession, folder: str) -> DataFrame:
+    """Horsepower of held-out vehicles from displacement by a line without intercept."""
+    return fit_through_origin(read_clean(spark, folder), fresh_folder(spark, "through-origin"))
+
+
+REGRESSION_THROUGH_ORIGIN_SQL = f"""
+WITH c AS ({_CLEAN_SQL}),
+s AS (SELECT SUM(displacement * horsepower) / SUM(displacement * displacement) AS slope FROM c WHERE id % {HOLDOUT_MOD} <> 0)
+SELECT id, displacement, horsepower AS actual, slope * displacement AS predicted FROM c, s WHERE id % {HOLDOUT_MOD} = 0
+"""

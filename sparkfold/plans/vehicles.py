@@ -169,6 +169,24 @@ FROM b GROUP BY bin
 """
 
 
+PROFILE_MEASURES = ["mean_y", "min_y", "max_y"]
+
+
+def binned_profile_covariance(spark: SparkSession, folder: str) -> DataFrame:
+    """Variances and covariance of the bins' median displacement and each fuel-economy measure; every bin counts once."""
+    bins = binned_profile(spark, folder)
+    # The profile has a fixed number of bins at most.
+    long = bins.unpivot(["median_x"], PROFILE_MEASURES, "measure", "y")
+    return long.groupBy("measure").agg(F.var_samp("median_x").alias("var_x"), F.covar_samp("median_x", "y").alias("covariance"), F.var_samp("y").alias("var_y"))
+
+
+BINNED_PROFILE_COVARIANCE_SQL = f"""
+WITH b AS ({BINNED_PROFILE_SQL}),
+m AS (SELECT 'mean_y' AS measure, median_x, mean_y AS y FROM b UNION ALL SELECT 'min_y', median_x, min_y FROM b UNION ALL SELECT 'max_y', median_x, max_y FROM b)
+SELECT measure, var_samp(median_x) AS var_x, covar_samp(median_x, y) AS covariance, var_samp(y) AS var_y FROM m GROUP BY measure
+"""
+
+
 def _pairs_frame(spark: SparkSession, names: list[str], matrix: np.ndarray, value: str) -> DataFrame:
     rows = [(a, b, float(matrix[i, j])) for i, a in enumerate(names) for j, b in enumerate(names)]
     return spark.createDataFrame(rows, f"a string, b string, {value} double")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkfold.functions.timeparse import stamp_ts_0_24
@@ -18,6 +18,11 @@ def page_views(events: DataFrame) -> DataFrame:
     return views.where("user_id is not null and event_ts is not null").distinct()
 
 
+def visits_of(events: DataFrame, break_seconds: int = BREAK_SECONDS) -> DataFrame:
+    """Page views with the start of their visit and the view before them in it."""
+    return with_session_start(page_views(events), "user_id", "event_ts", break_seconds, ties=["url", "event_uuid"])
+
+
 def sessions_of(events: DataFrame, break_seconds: int = BREAK_SECONDS) -> DataFrame:
     """One row per visit: its first and last time, clicks, distinct URLs, and the URLs it begins and ends with.
 
@@ -25,7 +30,7 @@ def sessions_of(events: DataFrame, break_seconds: int = BREAK_SECONDS) -> DataFr
     monitor, a crawler) is merged from as many rows as it has URLs. Of several
     URLs in the same second, the smallest stands for it.
     """
-    views = with_session_start(page_views(events), "user_id", "event_ts", break_seconds, ties=["url", "event_uuid"])
+    views = visits_of(events, break_seconds)
     by_url = views.groupBy("user_id", "session_start", "url").agg(
         F.count(F.lit(1)).alias("clicks"), F.min("event_ts").alias("first"), F.max("event_ts").alias("last")
     )
@@ -39,13 +44,7 @@ def sessions_of(events: DataFrame, break_seconds: int = BREAK_SECONDS) -> DataFr
     )
 
 
-def visitor_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """Visits of all visitors, with a break of more than thirty minutes between them."""
-    return sessions_of(read_table(spark, folder, "web_events"))
-
-
-VISITOR_SESSIONS_SQL = f"""
-WITH parsed AS (
+_RUNS_SQL = f"""WITH parsed AS (
   SELECT DISTINCT event_uuid, user_id, url,
     TRY_CAST(substr(event_time, 1, 10) AS TIMESTAMP) + to_seconds(CAST(substr(event_time, 12, 2) AS INTEGER) * 3600
       + CAST(substr(event_time, 15, 2) AS INTEGER) * 60 + CAST(substr(event_time, 18, 2) AS INTEGER)) AS ts
@@ -54,9 +53,35 @@ WITH parsed AS (
 gaps AS (SELECT *, lag(ts) OVER (PARTITION BY user_id ORDER BY ts, event_uuid, url) AS before FROM parsed WHERE ts IS NOT NULL),
 runs AS (
   SELECT *, SUM(CASE WHEN before IS NULL OR date_diff('second', before, ts) > {BREAK_SECONDS} THEN 1 ELSE 0 END)
-    OVER (PARTITION BY user_id ORDER BY ts, event_uuid, url ROWS UNBOUNDED PRECEDING) AS session FROM gaps),
+    OVER (PARTITION BY user_id ORDER BY ts, event_uuid, url ROWS UNBOUNDED PRECEDING) AS session FROM gaps)"""
+
+
+def visitor_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits of all visitors, with a break of more than thirty minutes between them."""
+    return sessions_of(read_table(spark, folder, "web_events"))
+
+
+VISITOR_SESSIONS_SQL = f"""
+{_RUNS_SQL},
 ends AS (SELECT *, MIN(ts) OVER (PARTITION BY user_id, session) AS s, MAX(ts) OVER (PARTITION BY user_id, session) AS e FROM runs)
 SELECT user_id, s AS session_start, e AS session_end, COUNT(*) AS clicks, COUNT(DISTINCT url) AS urls,
   MIN(url) FILTER (WHERE ts = s) AS entry_url, MIN(url) FILTER (WHERE ts = e) AS exit_url
 FROM ends GROUP BY user_id, s, e
 """
+
+
+def page_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Moves from page to page within visits: how many, by how many visitors, and their share of all moves from the page."""
+    views = visits_of(read_table(spark, folder, "web_events")).where("previous is not null")
+    by_visitor = views.groupBy(F.col("previous.url").alias("from_url"), F.col("url").alias("to_url"), "user_id").agg(F.count(F.lit(1)).alias("moves"))
+    moves = by_visitor.groupBy("from_url", "to_url").agg(F.sum("moves").alias("moves"), F.count(F.lit(1)).alias("visitors"))
+    return moves.withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("from_url")))
+
+
+PAGE_TRANSITIONS_SQL = f"""
+{_RUNS_SQL},
+steps AS (SELECT user_id, url AS from_url, lead(url) OVER w AS to_url, lead(ts) OVER w AS next FROM runs
+          WINDOW w AS (PARTITION BY user_id, session ORDER BY ts, url, event_uuid)),
+moves AS (SELECT from_url, to_url, COUNT(*) AS moves, COUNT(DISTINCT user_id) AS visitors FROM steps WHERE next IS NOT NULL GROUP BY 1, 2)
+SELECT *, moves / SUM(moves) OVER (PARTITION BY from_url) AS share FROM moves
+"""
