@@ -53,6 +53,8 @@ TIMES = {f"times_{r}": np.uint32 for r in range(1, DISCOUNTED + 1)}
 DOCUMENT = {"key": np.int64, "known_log": np.float64, "seen_log": np.float64, "tokens": np.uint32, "known": np.uint32, "unseen": np.uint32} | TIMES
 FOLLOWERS = {"history": np.uint64, "mass": np.uint64, "more": np.uint64} | TIMES
 UNSEEN = {"history": np.uint64, "key": np.int64}
+SCORE = {"key": np.int64, "n_tokens": np.int64, "n_known": np.int64, "base_score": np.float64, "score": np.float64}
+SCORES = "key long, n_tokens long, n_known long, base_score double, score double"
 TOTALS = [f"pairs_{r}" for r in range(1, DISCOUNTED + 2)] + ["train_tokens", "vocabulary"]
 STORED = list(dict.fromkeys([*DOCUMENT, *FOLLOWERS]))
 
@@ -152,27 +154,39 @@ def discounts(pairs: list[int]) -> np.ndarray:
     return np.where(np.isfinite(d) & (d > 0) & (d <= 1), d, 1.0)
 
 
+def _by_document(key: np.ndarray, **values: np.ndarray) -> buckets.Columns:
+    """One record a document with the sums of its values; those not given are zero."""
+    keys, doc = np.unique(key, return_inverse=True)
+    sums = {c: np.bincount(doc, values[c], len(keys)) if c in values else np.zeros(len(keys)) for c in SCORE if c != "key"}
+    return {"key": keys} | {c: v.astype(SCORE[c]) for c, v in sums.items()}
+
+
 def _evaluate(table: pa.Table, tables: int, discount: np.ndarray, outcomes: int) -> pa.Table:
-    """Scores by document, from its sums or from the backoff weights of its unseen pairs."""
+    """Scores by document, from its sums or from the backoff weights of its unseen pairs, packed for its last bucket."""
     if table.column("bucket")[0].as_py() < tables:
         part = buckets.unpack(table, DOCUMENT)
         lost = sum(part[f"times_{k}"] * np.log10(discount[k - 1]) for k in range(1, DISCOUNTED + 1))
         score = part["seen_log"] - part["known_log"] + lost - part["unseen"] * np.log10(outcomes)
         base = part["known_log"] - part["tokens"] * np.log10(outcomes)
-        return pa.table({"key": part["key"], "n_tokens": part["tokens"].astype(np.int64), "n_known": part["known"].astype(np.int64), "base_score": base, "score": score})
-    follows = pc.is_valid(table.column("mass"))
-    part, unseen = buckets.unpack(table.filter(follows), FOLLOWERS), buckets.unpack(table.filter(pc.invert(follows)), UNSEEN)
-    histories, at = np.unique(part["history"], return_inverse=True)
-    total = part["more"] + sum(k * part[f"times_{k}"].astype(float) for k in range(1, DISCOUNTED + 1))
-    taken = part["more"] + sum(k * discount[k - 1] * part[f"times_{k}"] for k in range(1, DISCOUNTED + 1))
-    free = 1 + np.bincount(at, total - taken, len(histories))
-    weight = np.log10(free / (1 - np.bincount(at, part["mass"] / outcomes, len(histories))))
-    place = np.minimum(np.searchsorted(histories, unseen["history"]), max(0, len(histories) - 1))
-    found = histories[place] == unseen["history"] if len(histories) else np.zeros(len(place), bool)
-    keys, doc = np.unique(unseen["key"], return_inverse=True)
-    score = np.bincount(doc, np.where(found, weight[place], 0.0) if len(histories) else np.zeros(len(doc)), len(keys))
-    zero = np.zeros(len(keys), np.int64)
-    return pa.table({"key": keys, "n_tokens": zero, "n_known": zero, "base_score": zero.astype(float), "score": score.astype(float)})
+        found = _by_document(part["key"], n_tokens=part["tokens"], n_known=part["known"], base_score=base, score=score)
+    else:
+        follows = pc.is_valid(table.column("mass"))
+        part, unseen = buckets.unpack(table.filter(follows), FOLLOWERS), buckets.unpack(table.filter(pc.invert(follows)), UNSEEN)
+        histories, at = np.unique(part["history"], return_inverse=True)
+        total = part["more"] + sum(k * part[f"times_{k}"].astype(float) for k in range(1, DISCOUNTED + 1))
+        taken = part["more"] + sum(k * discount[k - 1] * part[f"times_{k}"] for k in range(1, DISCOUNTED + 1))
+        free = 1 + np.bincount(at, total - taken, len(histories))
+        weight = np.log10(free / (1 - np.bincount(at, part["mass"] / outcomes, len(histories))))
+        place = np.minimum(np.searchsorted(histories, unseen["history"]), max(0, len(histories) - 1))
+        known = histories[place] == unseen["history"] if len(histories) else np.zeros(len(place), bool)
+        found = _by_document(unseen["key"], score=np.where(known, weight[place], 0.0) if len(histories) else np.zeros(len(place)))
+    return pa.Table.from_batches([buckets.pack((mix(found["key"].view(np.uint64)) % np.uint64(tables)).astype(np.int64), found)])
+
+
+def _add_up(table: pa.Table) -> pa.Table:
+    """One row for each document of a bucket."""
+    part = buckets.unpack(table, SCORE)
+    return pa.table(_by_document(part.pop("key"), **part))
 
 
 def katz_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -204,14 +218,10 @@ def katz_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     vocabulary += int(np.count_nonzero(frequent_counts))
     discount, outcomes = discounts(pairs), train_tokens + vocabulary + 1
     scored = stored.where("totals is null").drop("totals").groupBy("bucket").applyInArrow(
-        lambda table: _evaluate(table, tables, discount, outcomes), "key long, n_tokens long, n_known long, base_score double, score double"
+        lambda table: _evaluate(table, tables, discount, outcomes), buckets.packed_schema(SCORE)
     )
-    return scored.groupBy(F.col("key").alias("doc_id")).agg(
-        F.sum("n_tokens").alias("n_tokens"),
-        F.sum("n_known").alias("n_known"),
-        F.lit(train_tokens).alias("train_tokens"),
-        F.sum("base_score").alias("base_score"),
-        F.sum("score").alias("score"),
+    return scored.groupBy("bucket").applyInArrow(_add_up, SCORES).select(
+        F.col("key").alias("doc_id"), "n_tokens", "n_known", F.lit(train_tokens).alias("train_tokens"), "base_score", "score"
     ).withColumn("held_out", F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(FOLDS)) == HELD_OUT)
 
 
