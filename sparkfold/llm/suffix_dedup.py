@@ -41,8 +41,9 @@ LENGTH = 50
 GRAM = 20
 BYTES_PER_RANGE = 16 << 20
 
-#: Text that a task works on at once, small because it takes many times its size.
+#: Text and records that a task works on at once, small because each takes many times its size.
 TEXT_BYTES = CHUNK_BYTES // 2
+RECORDS = buckets.FLUSH_RECORDS // 2
 
 RUN = {"gram": np.uint64, "text": np.uint64, "key": np.int64, "first": np.uint32, "count": np.uint8}
 CLOSE = {"gram": np.uint64, "key": np.int64, "first": np.uint32, "count": np.uint8}
@@ -141,7 +142,8 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """Byte spans that lie in strings of ``length`` bytes which an earlier document holds too.
 
     ``texts`` has ``key`` and ``text``; the result ``key`` and ``spans``, a list of
-    start << 32 | end. Spans of a document may overlap.
+    start << 32 | end. Spans of a document may overlap. Other columns of ``texts`` stay
+    with it, so that a join of the same rows with the result can reuse their shuffle.
     """
     total = buckets.text_bytes(texts)
     ranges = buckets.bucket_count(total, BYTES_PER_RANGE)
@@ -149,7 +151,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     columns = [*RUN, "span"]
 
     def send(batches):
-        for part in buckets.collected(_runs(batches, length)):
+        for part in buckets.collected(_runs(batches, length), RECORDS):
             part, _, _, repeat = _settle(part)
             sent = {c: v[~repeat] for c, v in part.items()}
             yield buckets.pack(_spread(splitters, sent["gram"], sent["text"]), sent, columns)
@@ -168,7 +170,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
         asked = -_span(first, first + part["count"][close])
         return pa.table({"key": np.append(found["key"], part["key"][close]), "span": np.append(found["span"], asked)})
 
-    packed = texts.mapInArrow(send, buckets.packed_schema(columns))
+    packed = texts.select("key", "text").mapInArrow(send, buckets.packed_schema(columns))
     found = cut_lineage(packed.groupBy("bucket").applyInArrow(compare, "key long, span long"))
     asked = found.where("span < 0").groupBy("key").agg(F.collect_list("span").alias("runs"))
     closer = _compare_windows(texts.join(asked, "key"), ranges, splitters, length)
@@ -219,7 +221,7 @@ def _compare_windows(texts: DataFrame, ranges: int, splitters: np.ndarray, lengt
             }
 
     def send(batches):
-        for part in buckets.collected(runs(batches), buckets.FLUSH_RECORDS // 8):
+        for part in buckets.collected(runs(batches), RECORDS // 4):
             # copies of a single window: the first document's stands for all
             order = np.lexsort((part["key"], part["gram"], part["count"] > 0))
             part = {c: v[order] for c, v in part.items()}
@@ -264,8 +266,7 @@ def _kept(data: np.ndarray, spans: np.ndarray | None) -> tuple[bytes, int]:
 
 
 def _cut(docs: DataFrame, length: int) -> DataFrame:
-    texts = docs.select("key", "text")
-    return docs.join(repeated_spans(texts, length), "key", "left")
+    return docs.join(repeated_spans(docs, length), "key", "left")
 
 
 def _texts_and_spans(batches):
