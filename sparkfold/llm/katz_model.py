@@ -39,7 +39,7 @@ from sparkfold.tables import read_table
 FOLDS, HELD_OUT = 7, 2
 #: Pairs seen up to so many times are discounted.
 DISCOUNTED = 5
-BYTES_PER_TABLE = 12 << 20
+BYTES_PER_TABLE = 9 << 20
 
 #: Text and tokens that a task works on at once, small because each takes many times its size.
 TEXT_BYTES = CHUNK_BYTES // 2
