@@ -45,6 +45,9 @@ BYTES_PER_RANGE = 16 << 20
 TEXT_BYTES = CHUNK_BYTES // 2
 RECORDS = buckets.FLUSH_RECORDS // 2
 
+#: Into how many buckets the windows of a range's runs go.
+WINDOW_PARTS = 4
+
 RUN = {"gram": np.uint64, "text": np.uint64, "key": np.int64, "first": np.uint32, "count": np.uint8}
 CLOSE = {"gram": np.uint64, "key": np.int64, "first": np.uint32, "count": np.uint8}
 SPAN = {"key": np.int64, "span": np.int64}
@@ -173,7 +176,8 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     packed = texts.select("key", "text").mapInArrow(send, buckets.packed_schema(columns))
     found = cut_lineage(packed.groupBy("bucket").applyInArrow(compare, "key long, span long"))
     asked = found.where("span < 0").groupBy("key").agg(F.collect_list("span").alias("runs"))
-    closer = _compare_windows(texts.join(asked, "key"), ranges, splitters, length)
+    # Every run unfolds into its windows there, so a task gets fewer of them.
+    closer = _compare_windows(texts.join(asked, "key"), WINDOW_PARTS * ranges, splitters, length)
     return found.where("span >= 0").unionByName(closer).groupBy("key").agg(F.collect_list("span").alias("spans"))
 
 
