@@ -16,6 +16,7 @@ Characters without a piece become byte pieces. A null text stays null.
 
 from __future__ import annotations
 
+import heapq
 import os
 from functools import cache
 
@@ -91,10 +92,35 @@ class Pieces:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
+    def merged_all(self, word: str) -> list[str]:
+        """As ``merged``, for words of any length: a queue holds the neighbours that can merge, so time grows about in line with length."""
+        parts, before, after = list(word), list(range(-1, len(word) - 1)), list(range(1, len(word) + 1))
+        queue = []
+
+        def offer(i: int) -> None:
+            if i >= 0 and after[i] < len(parts):
+                joined = parts[i] + parts[after[i]]
+                if joined in self.score:
+                    heapq.heappush(queue, (-self.score[joined], i, joined))
+
+        for i in range(len(parts)):
+            offer(i)
+        while queue:
+            _, i, joined = heapq.heappop(queue)
+            j = after[i]
+            if not parts[i] or j >= len(parts) or parts[i] + parts[j] != joined:
+                continue  # one of the two has merged with another since
+            parts[i], parts[j], after[i] = joined, "", after[j]
+            if after[i] < len(parts):
+                before[after[i]] = i
+            offer(before[i])
+            offer(i)
+        return [part for part in parts if part]
+
     def encode_one(self, word: str) -> list[int]:
         """Ids of one word by plain merging."""
         ids = []
-        for part in self.merged(word.replace(" ", BLANK)):
+        for part in self.merged_all(word.replace(" ", BLANK)):
             ids += [self.id[part]] if part in self.id else self.byte_ids[list(part.encode())].tolist()
         return ids
 

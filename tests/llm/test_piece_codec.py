@@ -40,3 +40,12 @@ def test_repeated_rows_and_clashing_names(spark):
     frame = spark.createDataFrame([(None, "a b", "x")] * 3, "doc_id long, text string, piece_ids string")
     found = piece_codec.round_trips(frame, path).collect()
     assert len(found) == 3 and all(r.round_trip and r.doc_id is None for r in found)
+
+
+def test_long_texts_without_blanks():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model, pieces = SentencePieceProcessor(model_file=path), piece_codec.Pieces(path)
+    rng = random.Random(4)
+    for parts, size in [("日本語の文章には空白がない", 60_000), ("abcdefghijklmnopqrstuvwxyz0123456789+/", 200_000), ("theaninerre", 3_000), ("a", 50_000), (" ", 5_000)]:
+        text = "".join(rng.choice(parts) for _ in range(size))
+        assert pieces.encode_one(" " + text) == model.encode(text)
