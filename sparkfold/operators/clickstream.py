@@ -270,3 +270,22 @@ def minute_counts(events: DataFrame) -> DataFrame:
     return parsed.groupBy((F.hour("ts") * 60 + F.minute("ts")).alias("minute")).agg(
         F.count_distinct("event_uuid").alias("n_events")
     )
+
+
+def traffic_restatements(events: DataFrame) -> DataFrame:
+    """Per day and arrival date: events that arrived then, and the day's events, URLs and visitors known by its end.
+
+    An event, a URL of a day or a visitor of a day counts from the UTC date of its first arrival. Only these
+    first dates are counted and summed up, so later copies change nothing and no day is gathered whole.
+    """
+    rows = with_stamp_parts(events.select("event_uuid", "event_time", "url", "user_id", "ingest_ts"))
+    arrived = F.date_from_unix_date(F.floor(F.unix_seconds(F.min("ingest_ts").cast("timestamp")) / 86400).cast("int")).alias("as_of")
+    kinds = {"new_events": (rows, ["event_uuid", "event_time", "url", "user_id"]), "new_urls": (rows, ["url"]), "new_visitors": (rows.where("user_id IS NOT NULL"), ["user_id"])}
+    firsts = None
+    for name, (counted, keys) in kinds.items():
+        first = counted.groupBy("day", *keys).agg(arrived).groupBy("day", "as_of").agg(F.count(F.lit(1)).alias("n")).withColumn("kind", F.lit(name))
+        firsts = first if firsts is None else firsts.unionByName(first)
+    daily = firsts.groupBy("day", "as_of").agg(*[F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("n"))), F.lit(0)).alias(k) for k in kinds])
+    so_far = Window.partitionBy("day").orderBy("as_of")  # one row per arrival date
+    sums = [F.sum(new).over(so_far).alias(out) for new, out in [("new_events", "n_events"), ("new_urls", "n_urls"), ("new_visitors", "n_visitors")]]
+    return daily.select("day", "as_of", "new_events", *sums)

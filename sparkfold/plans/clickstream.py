@@ -228,3 +228,19 @@ def demand_curve(spark: SparkSession, folder: str) -> DataFrame:
     b = [float(v) for v in np.asarray(fit.coef)]
     fitted = F.lit(fit.intercept) + F.lit(b[0]) * t + F.lit(b[1]) * t**2 + F.lit(b[2]) * t**3
     return counts.select(F.col("minute").cast("int").alias("minute"), "n_events", fitted.alias("fitted"))
+
+
+def traffic_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """How each day's traffic figures grew as late events came in, at the end of every arrival date."""
+    return ck.traffic_restatements(read_table(spark, folder, "web_events"))
+
+
+TRAFFIC_RESTATEMENTS_SQL = f"""
+WITH ev AS (
+  SELECT CAST(substr(event_time, 1, 10) AS DATE) AS day, url, user_id, CAST(MIN(ingest_ts) AS DATE) AS as_of
+  FROM web_events WHERE regexp_matches(event_time, {_V24}) GROUP BY event_uuid, event_time, url, user_id),
+dates AS (SELECT DISTINCT day, as_of FROM ev)
+SELECT d.day, d.as_of, COUNT(*) FILTER (ev.as_of = d.as_of) AS new_events, COUNT(*) AS n_events,
+       COUNT(DISTINCT url) AS n_urls, COUNT(DISTINCT user_id) AS n_visitors
+FROM dates d JOIN ev ON ev.day = d.day AND ev.as_of <= d.as_of GROUP BY 1, 2
+"""

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from sparkfold.functions import text as tx
 from sparkfold.operators import relational as rel
 from sparkfold.operators import text as ot
+from sparkfold.operators.search import search, write_index
 from sparkfold.session import fresh_folder
 from sparkfold.tables import read_table
 
@@ -387,3 +388,28 @@ def sentiment_model(spark: SparkSession, folder: str) -> DataFrame:
         prob.alias("prob_pos"),
         (prob >= 0.5).cast("int").alias("predicted"),
     )
+
+
+SEARCHES = ["wonderful cast", "dull plot", "great picture", "the house"]
+
+
+def post_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best posts for each of ``SEARCHES``, answered from a stored index of the words of all posts."""
+    path = fresh_folder(spark, "post-index")
+    words = F.filter(tx.plain_tokens("text"), lambda w: w != "")
+    write_index(_posts(spark, folder).select("post_id", words.alias("words")), path, "post_id", "words")
+    return search(spark, path, SEARCHES).withColumnRenamed("id", "post_id")
+
+
+POST_SEARCH_SQL = f"""
+WITH w AS (SELECT post_id, word, COUNT(*) AS tf FROM ({_PLAIN_SQL}) WHERE word <> '' GROUP BY 1, 2),
+size AS (SELECT posts.post_id, COALESCE(SUM(tf), 0) AS len FROM posts LEFT JOIN w USING (post_id) GROUP BY 1),
+total AS (SELECT COUNT(*) AS n, AVG(len) AS mean FROM size),
+df AS (SELECT word, COUNT(*) AS df FROM w GROUP BY 1),
+q AS (SELECT query, unnest(string_split(query, ' ')) AS word FROM (SELECT unnest({SEARCHES}) AS query)),
+s AS (
+  SELECT query, post_id, ROUND(SUM(ln(1 + (n - df + 0.5) / (df + 0.5)) * 2.2 * tf / (tf + 1.2 * (0.25 + 0.75 * len / mean))), 6) AS score
+  FROM q JOIN w USING (word) JOIN df USING (word) JOIN size USING (post_id), total GROUP BY 1, 2)
+SELECT query, CAST(row_number() OVER (PARTITION BY query ORDER BY score DESC, post_id) AS INTEGER) AS rank, post_id, score
+FROM s QUALIFY rank <= 10
+"""
