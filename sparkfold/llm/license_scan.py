@@ -111,8 +111,10 @@ GRANT = (
     r"\b(licensed|released|distributed|published|available|provided) under (?!the licen[cs]e\b)|\bunder the terms\b|\bsubject to the\b.*\blicen[cs]e|\blicen[cs]e identifier\b"
     r"|\bpermission (is|to use)\b.*\bgranted\b|\bredistribution and use\b|\blicen[cs]e grants\b|\bproprietary licen[cs]e\b|\bwithout a licen[cs]e\b"
 )
-#: A passage without any of this cannot be a notice.
-TOPIC = r"(?i)licen[cs]|permission|redistribut|public domain|\bcc[ -]?(by|0)|\b[al]?gpl"
+#: Talk of licences, which a notice of an unknown one needs.
+LICENCE_TALK = r"(?i)licen[cs]|permission|redistribut|public domain|\bcc[ -]?(by|0)|\b[al]?gpl"
+#: Each of ``MARKS`` needs some of this, so a passage without it can name no licence, known or unknown.
+TOPIC = LICENCE_TALK + r"|\b(mit|expat|apache|gnu|affero|bsd|mpl|mozilla|epl|eclipse|isc|cc|attribution|granted|unencumbered)\b"
 
 #: Ends of passages: a full stop before a capital or a line end, a line without letters or digits, and a line that opens a notice.
 PASSAGE_END = (
@@ -219,7 +221,7 @@ def classified(found: DataFrame, classifier: Classifier) -> DataFrame:
     known = F.aggregate(F.slice("p", 3, len(NAMES)), F.lit(0.0), lambda a, b: a + b)
     named = F.array_compact(F.array(*[F.when(text.rlike(MARKS[name]) & (F.col("p")[i] >= LEAST_SHARE * known), name) for i, name in enumerate(NAMES, 2)]))
     notice = F.col("p")[0] < 0.5
-    families = F.when(notice & (F.col("probability") >= 0.5) & (F.size(named) > 0), named).when(notice & text.rlike(GRANT), F.array(F.lit(UNKNOWN)))
+    families = F.when(notice & (F.col("probability") >= 0.5) & (F.size(named) > 0), named).when(notice & text.rlike(GRANT) & text.rlike(LICENCE_TALK), F.array(F.lit(UNKNOWN)))
     return scored.select(*found.columns, F.coalesce(families, F.array().cast("array<string>")).alias("families"), "probability")
 
 

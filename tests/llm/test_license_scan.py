@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 from sparkfold.llm import license_scan
 
@@ -85,3 +86,22 @@ def test_clashing_names_and_null_columns(spark):
     frame = spark.createDataFrame([(1, "Released under the MIT License.", None, "a", 2.0), (1, None, "x", "b", None)], "doc_id long, text string, words string, families string, probability double")
     (row,) = license_scan.licences(frame).collect()
     assert (row.doc_id, row.families, row.n_paragraphs, row.n_licence_paragraphs) == (1, ["MIT"], 1, 1)
+
+
+def test_notices_that_do_not_speak_of_licences(spark):
+    # made-up notices that give only a licence's name, also far inside a long passage
+    filler = "the old river ran past green stone houses while people walked home " * 20
+    texts = [
+        ("Released under the MIT.", ["MIT"]), ("The code is available under the BSD-3-Clause.", ["BSD"]), ("This project is distributed under the MPL-2.0.", ["MPL-2.0"]),
+        (filler + "this work is available under CC BY 4.0 " + filler, ["CC-BY"]), ("The book was published under another name.", []),
+    ]
+    rows = [(i, t) for i, (t, _) in enumerate(texts)] + [(100 + i, f"{filler[i:]}.") for i in range(50)]
+    got = {r.doc_id: r.families for r in license_scan.licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [got[i] for i in range(len(texts))] == [want for _, want in texts]
+    assert all(got[100 + i] == [] for i in range(50))
+
+
+def test_every_known_notice_is_looked_at():
+    notices = [phrase.format(name) for names in license_scan.NAMES.values() for name in names for phrase in license_scan.PHRASES]
+    notices += [text for texts in license_scan.OPENINGS.values() for text in texts]
+    assert [n for n in notices if not re.search(license_scan.TOPIC, n)] == []
