@@ -70,6 +70,9 @@ def unpack(table: pa.Table, types: dict[str, type]) -> Columns:
     out = {}
     for name, kind in types.items():
         width = np.dtype(kind).itemsize
-        parts = [np.frombuffer(x, np.uint8).reshape(width, -1).T for x in table.column(name).to_pylist()]
-        out[name] = np.ascontiguousarray(np.concatenate(parts)).view(kind).ravel() if parts else np.zeros(0, kind)
+        parts = [np.frombuffer(x.as_buffer(), np.uint8).reshape(width, -1).T for x in table.column(name)]
+        held = np.empty((sum(map(len, parts)), width), np.uint8)  # filled in place, the only copy of the column
+        if parts:
+            np.concatenate(parts, out=held)
+        out[name] = held.view(kind).ravel()
     return out

@@ -181,6 +181,24 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     return found.where("span >= 0").unionByName(closer).groupBy("key").agg(F.collect_list("span").alias("spans"))
 
 
+def _steps(count: np.ndarray) -> np.ndarray:
+    """0, 1, ... up to each count, one after another."""
+    ends = np.cumsum(count, dtype=np.int64)
+    return np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - count, count)
+
+
+def _window_hashes(texts: np.ndarray, count: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of the first ``count`` windows of each text, for a few texts at a time: hashing takes many times their size."""
+    width = texts.dtype.itemsize
+    at_once = max(1, TEXT_BYTES // width)
+    out = [np.zeros(0, np.uint64)]
+    for i in range(0, len(texts), at_once):
+        some = count[i : i + at_once]
+        start = np.repeat(np.arange(len(some)) * width, some) + _steps(some)
+        out.append(SpanHashes(BYTE_SYMBOLS[texts[i : i + at_once].view(np.uint8)]).of(start, start + length))
+    return np.concatenate(out)
+
+
 def _compare_windows(texts: DataFrame, ranges: int, splitters: np.ndarray, length: int) -> DataFrame:
     """Compare every window of the ``runs`` of each text with those that share its gram.
 
@@ -241,14 +259,12 @@ def _compare_windows(texts: DataFrame, ranges: int, splitters: np.ndarray, lengt
         if table.column("bucket")[0].as_py() >= ranges:
             return pa.table(buckets.unpack(table, SPAN))
         part = buckets.unpack(table, CLOSE | {"text": f"V{width}"})
-        count = np.maximum(part["count"].astype(np.int64), 1)
-        run = np.repeat(np.arange(len(count)), count)
-        step = np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
-        data = np.frombuffer(part["text"].tobytes(), np.uint8)
-        text = SpanHashes(BYTE_SYMBOLS[data]).of(run * width + step, run * width + step + length)
-        key = part["key"][run]
+        count = np.maximum(part["count"], 1)
+        text = _window_hashes(part.pop("text"), count, length)
+        key = np.repeat(part["key"], count)
+        first = np.repeat(part["first"], count) + _steps(count).astype(np.uint32)
         order = np.lexsort((key, text))
-        text, key, first = text[order], key[order], (part["first"][run] + step)[order]
+        text, key, first = text[order], key[order], first[order]
         new = np.ones(len(order), bool)
         new[1:] = text[1:] != text[:-1]
         repeat = key > key[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 
+import numpy as np
 import pytest
 
 from sparkfold.llm import buckets, rows, suffix_dedup
@@ -111,3 +113,17 @@ def test_different_texts_under_one_id_or_none(spark, monkeypatch):
     kept = suffix_dedup.remove_repeats(frame).collect()
     assert len(kept) == len(table) and sum(passage in (r.text or "") for r in kept) in (1, 2)  # in one text or its copies
     assert {r.text for r in kept} >= {"x", "y" * 9, "", "short", None}
+
+
+def test_windows_are_hashed_a_few_texts_at_a_time():
+    rng = np.random.default_rng(5)
+    texts = np.tile(rng.integers(0, 256, (20_000, 80), np.uint8), (3, 1)).view("V80").ravel()
+    count = np.tile(rng.integers(1, 32, 20_000).astype(np.uint8), 3)
+    tracemalloc.start()
+    hashes = suffix_dedup._window_hashes(texts, count, 50)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    first, second, third = np.split(hashes, 3)
+    assert len(hashes) == count.sum(dtype=int) and (first == second).all() and (first == third).all()
+    assert len(np.unique(first)) == len(first)
+    assert peak < 3 * hashes.nbytes + 60 * suffix_dedup.TEXT_BYTES
