@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from sparkfold.llm import buckets
 from sparkfold.llm.rows import keyed
 from sparkfold.llm.texts import CHUNK_BYTES, Words, mix, owners, text_chunks
-from sparkfold.session import fresh_folder
+from sparkfold.session import fresh_folder, shuffles_dropped
 from sparkfold.tables import read_table
 
 #: A document is held out of training if crc32 of its id as text leaves this remainder.
@@ -113,23 +113,36 @@ def _frequent(texts: DataFrame, total: int, tables: int) -> tuple[np.ndarray, np
 
 def _look_up(part: buckets.Columns, tables: int, frequent: np.ndarray, frequent_counts: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Count the pairs of a range of words and look up its tokens: sums by document, by history, and unseen pairs."""
+    # an array here has a value for every token of the table, so each goes as soon as it is used
     order = np.lexsort((part["history"], part["word"]))
-    word, history, key, held = (part[c][order] for c in TOKEN)
+    word, history, key, held = (part.pop(c)[order] for c in TOKEN)
+    del order
     new_word, new_pair = _starts(word), _starts(word, history)
-    number, pair = np.cumsum(new_word) - 1, np.cumsum(new_pair) - 1
+    words = word[new_word]
+    del word
+    number = np.cumsum(new_word, dtype=np.int32) - 1
     count = np.bincount(number, held == 0)
     here = count.sum()
-    often = np.isin(word[new_word], frequent)
-    count[often] = frequent_counts[np.searchsorted(frequent, word[new_word][often])]
+    often = np.isin(words, frequent)
+    count[often] = frequent_counts[np.searchsorted(frequent, words[often])]
+    c = count[number]
+    del number
+    pair = np.cumsum(new_pair, dtype=np.int32) - 1
     pair_count = np.bincount(pair, held == 0)
-    c, r = count[number], pair_count[pair]
+    r = pair_count[pair]
+    del pair, held
     seen = r > 0
     # what each document gets from this table
-    keys, doc = np.unique(key, return_inverse=True)
-    logs = np.log10(c + 1)
-    sums = _sums(doc, len(keys), known_log=logs, seen_log=np.where(seen, np.log10(np.maximum(r, 1)), logs), tokens=np.ones(len(doc)), known=c > 0, unseen=~seen)
-    sums |= _sums(doc, len(keys), **{f"times_{k}": r == k for k in range(1, DISCOUNTED + 1)})
-    sums = {"key": keys} | sums
+    keys = np.unique(key)
+    doc = np.searchsorted(keys, key).astype(np.int32)
+    logs = np.log10(count + 1)[np.cumsum(new_word, dtype=np.int32) - 1]
+    sums = {"key": keys} | _sums(doc, len(keys), known_log=logs)
+    np.log10(r, out=logs, where=seen)
+    sums |= _sums(doc, len(keys), seen_log=logs)
+    del logs
+    sums |= _sums(doc, len(keys), known=c > 0, unseen=~seen, **{f"times_{k}": r == k for k in range(1, DISCOUNTED + 1)})
+    sums["tokens"] = np.bincount(doc, minlength=len(keys))
+    del doc
     yield buckets.pack((mix(keys.view(np.uint64)) % np.uint64(tables)).astype(np.int64), {c: sums[c].astype(t) for c, t in DOCUMENT.items()}, STORED)
     # what each history's seen followers take of the lower order, and how often they follow
     once = new_pair & seen
@@ -211,7 +224,8 @@ def katz_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     names = ["bucket", *STORED, "totals"]
     counted = texts.mapInArrow(send, buckets.packed_schema(TOKEN)).groupBy("bucket").applyInArrow(look_up, schema)
     folder = fresh_folder(spark, "katz")
-    counted.write.option("compression", "zstd").parquet(folder)
+    with shuffles_dropped(spark):  # the tokens are several times the text
+        counted.write.option("compression", "zstd").parquet(folder)
     stored = spark.read.schema(schema).parquet(folder)
     sums = stored.where("totals is not null").agg(*[F.coalesce(F.sum(F.col("totals")[i]), F.lit(0)) for i in range(len(TOTALS))]).first()
     *pairs, train_tokens, vocabulary = sums

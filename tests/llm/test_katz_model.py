@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from sparkfold.llm import katz_model
@@ -83,3 +85,19 @@ def test_scores_equal_the_plain_model(spark, monkeypatch, per_table):
 
 def test_empty_table(spark):
     assert katz_model.katz_scores(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_a_table_takes_few_times_the_size_of_its_tokens():
+    def peak(size):
+        rng = np.random.default_rng(3)
+        word, history = (rng.zipf(1.3, (2, size)) % 50_000).astype(np.uint64) << np.uint64(16)
+        part = {"word": word, "history": history, "key": rng.integers(0, 2000, size), "held": (rng.random(size) < 0.1).astype(np.uint8)}
+        tracemalloc.start()
+        for _ in katz_model._look_up(part, 4, np.zeros(0, np.uint64), np.zeros(0, np.int64)):
+            pass
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    peak(1000)  # loads modules
+    assert peak(200_000) < 90 * 200_000
