@@ -40,7 +40,8 @@ from sparkfold.tables import read_table
 SHINGLE = 5
 #: Linked: intersection / union of at least 75 / 100.
 SIMILARITY = (75, 100)
-BYTES_PER_BUCKET = 24 << 20
+#: Small, since one task may get several buckets and holds them all.
+BYTES_PER_BUCKET = 4 << 20
 #: 64-bit words of the shortest sketch.
 LEAST_WORDS = 8
 #: In a group of up to so many sets with one signature, all pairs are compared at once.

@@ -39,14 +39,15 @@ from sparkfold.tables import read_table
 #: Length of the strings that may not repeat, in bytes.
 LENGTH = 50
 GRAM = 20
-BYTES_PER_RANGE = 12 << 20
+#: Small, since one task may get several ranges: it holds them all, in the JVM and on their way to Python.
+BYTES_PER_RANGE = 4 << 20
 
 #: Text and records that a task works on at once, small because each takes many times its size.
 TEXT_BYTES = CHUNK_BYTES // 2
 RECORDS = buckets.FLUSH_RECORDS // 2
 
 #: Into how many buckets the windows of a range's runs go.
-WINDOW_PARTS = 8
+WINDOW_PARTS = 4
 
 RUN = {"gram": np.uint64, "text": np.uint64, "key": np.int64, "first": np.uint32, "count": np.uint8}
 CLOSE = {"gram": np.uint64, "key": np.int64, "first": np.uint32, "count": np.uint8}
