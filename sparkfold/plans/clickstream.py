@@ -10,6 +10,7 @@ tests run them in DuckDB and compare.
 from __future__ import annotations
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -149,10 +150,12 @@ GROUP BY b.box
 def hour_bucket_store(spark: SparkSession, folder: str) -> DataFrame:
     """Events stored by day with an hour bucket, sorted for range scans; a rewrite upserts by event id."""
     rows = ck.hour_bucket_rows(read_table(spark, folder, "web_events"))
+    rows = rows.persist(StorageLevel.DISK_ONLY)  # both writes read it twice: for the bounds of the ranges and for the rows
     root = fresh_folder(spark, "hour-buckets")
     ck.write_hour_buckets(rows, f"{root}/v1")
     # Rewriting the same events must keep one row per event id.
     ck.write_hour_buckets(rows, f"{root}/v2", existing=spark.read.parquet(f"{root}/v1"))
+    rows.unpersist()
     return spark.read.parquet(f"{root}/v2").drop("day")
 
 
